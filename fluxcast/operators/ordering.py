@@ -32,13 +32,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
         raise ValueError("a join needs at least one key")
     renamed = right
     for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
+        renamed = renamed.withColumnRenamed(k, f"__op_r_{k}")
     cond = None
     for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        term = F.col(k).eqNullSafe(F.col(f"__op_r_{k}"))
         cond = term if cond is None else cond & term
     out = left.join(renamed, cond, how)
-    return out.drop(*[f"__r_{k}" for k in keys])
+    return out.drop(*[f"__op_r_{k}" for k in keys])
 
 
 def ordered_prefix(df: DataFrame, order_by: Sequence[Column | str],
@@ -56,31 +56,31 @@ def ordered_prefix(df: DataFrame, order_by: Sequence[Column | str],
     """
     values = dict(values or {})
     part = list(partition_by)
-    bcols = [f"__b{i}" for i in range(len(levels))]
+    bcols = [f"__op_b{i}" for i in range(len(levels))]
     work = df
     for name, expr in zip(bcols, levels):
         work = work.withColumn(name, _c(expr))
     vcols = {}
     for name, expr in values.items():
-        vcols[name] = f"__v_{name}"
+        vcols[name] = f"__op_v_{name}"
         work = work.withColumn(vcols[name], _c(expr))
 
     # Finest level: a window per finest bucket, small by construction.
     w_row = (Window.partitionBy(*[F.col(c) for c in part + bcols])
              .orderBy(*[_c(o).asc_nulls_first() for o in order_by]))
     before = w_row.rowsBetween(Window.unboundedPreceding, -1)
-    work = work.withColumn("__pos", F.row_number().over(w_row) - 1)
+    work = work.withColumn("__op_pos", F.row_number().over(w_row) - 1)
     for name, vc in vcols.items():
-        work = (work.withColumn(f"__ps_{name}", F.coalesce(F.sum(vc).over(before), F.lit(0.0)))
-                .withColumn(f"__pc_{name}", F.count(vc).over(before)))
+        work = (work.withColumn(f"__op_ps_{name}", F.coalesce(F.sum(vc).over(before), F.lit(0.0)))
+                .withColumn(f"__op_pc_{name}", F.count(vc).over(before)))
 
     # Each coarser level: per-bucket totals, then the offset of each bucket inside its parent.
     offsets = None
     for depth in range(len(bcols), 0, -1):
         keys = part + bcols[:depth]
-        aggs = [F.count(F.lit(1)).alias("__n")]
+        aggs = [F.count(F.lit(1)).alias("__op_n")]
         for name, vc in vcols.items():
-            aggs += [F.sum(vc).alias(f"__s_{name}"), F.count(vc).alias(f"__c_{name}")]
+            aggs += [F.sum(vc).alias(f"__op_s_{name}"), F.count(vc).alias(f"__op_c_{name}")]
         totals = work.groupBy(*keys).agg(*aggs)
         parent = part + bcols[:depth - 1]
         w_b = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
@@ -88,29 +88,29 @@ def ordered_prefix(df: DataFrame, order_by: Sequence[Column | str],
             Window.unboundedPreceding, -1)
         level = totals.select(
             *keys,
-            F.coalesce(F.sum("__n").over(w_b), F.lit(0)).alias(f"__o{depth}"),
-            *[F.coalesce(F.sum(f"__s_{name}").over(w_b), F.lit(0.0)).alias(f"__os{depth}_{name}")
+            F.coalesce(F.sum("__op_n").over(w_b), F.lit(0)).alias(f"__op_o{depth}"),
+            *[F.coalesce(F.sum(f"__op_s_{name}").over(w_b), F.lit(0.0)).alias(f"__op_os{depth}_{name}")
               for name in vcols],
-            *[F.coalesce(F.sum(f"__c_{name}").over(w_b), F.lit(0)).alias(f"__oc{depth}_{name}")
+            *[F.coalesce(F.sum(f"__op_c_{name}").over(w_b), F.lit(0)).alias(f"__op_oc{depth}_{name}")
               for name in vcols],
         )
         offsets = level if offsets is None else _null_safe_join(offsets, level, keys, "left")
     if offsets is not None:
         work = _null_safe_join(work, offsets, part + bcols, "left")
     depths = range(1, len(bcols) + 1)
-    pos = F.col("__pos")
+    pos = F.col("__op_pos")
     for d in depths:
-        pos = pos + F.col(f"__o{d}")
+        pos = pos + F.col(f"__op_o{d}")
     out = work.withColumn(position_col, pos.cast("long"))
     for name in vcols:
-        s = F.col(f"__ps_{name}")
-        c = F.col(f"__pc_{name}")
+        s = F.col(f"__op_ps_{name}")
+        c = F.col(f"__op_pc_{name}")
         for d in depths:
-            s = s + F.col(f"__os{d}_{name}")
-            c = c + F.col(f"__oc{d}_{name}")
+            s = s + F.col(f"__op_os{d}_{name}")
+            c = c + F.col(f"__op_oc{d}_{name}")
         out = out.withColumn(f"prior_{name}", s.cast("double")).withColumn(
             f"prior_count_{name}", c.cast("long"))
-    drop = [c for c in out.columns if c.startswith("__")]
+    drop = [c for c in out.columns if c.startswith("__op_")]
     return out.drop(*drop)
 
 
