@@ -340,3 +340,25 @@ def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     vocab = encoding.label_vocabulary(P.labelled(panel), LABEL_COLUMNS)
     long = profiling.melt(panel, ["customer_id", "period"], LABEL_COLUMNS, "column_name", "value", "string")
     return encoding.one_hot(long, vocab).select("customer_id", "period", "column_name", "indicators")
+
+
+def write_predictions(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the global-mean demand forecast as the submission file and return it read back.
+
+    One CSV with header ``predictions``, one row per request in ascending request_id; the rows
+    returned are the file's rows numbered from 0, and the mean prediction is logged.
+    """
+    from fluxcast.session import work_path
+    from fluxcast.sources.files import write_predictions as export
+    from fluxcast.operators.stats import scalars
+    _, requests = load_demand(spark, folder)
+    g = scalars(P.labelled(demand_panel(spark, folder)), m=F.avg("volume"))["m"]
+    preds = requests.select("request_id", g.alias("prediction"))
+    back, mean = export(preds, "request_id", "prediction", out_path or work_path(spark, "demand_predictions"))
+    _log(f"demand submission: mean prediction {mean:.6f}")
+    return back
+
+
+def _log(message: str) -> None:
+    import logging
+    logging.getLogger("fluxcast").info(message)

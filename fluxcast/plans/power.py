@@ -12,6 +12,7 @@ from fluxcast.operators import encoding, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, residual_report as _residual_report
 from fluxcast.operators.ordering import ordered_prefix
 from fluxcast.operators.stats import scalars
+from fluxcast.session import materialize
 from fluxcast.sources.tables import SENSORS, read_table
 
 # Evenly spaced power edges used to stratify splits and bin residuals: 10 edges, 10110..11340.
@@ -84,7 +85,8 @@ def sensor_row_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings without the position-range power outliers: the training rows of the models."""
-    return sensors.drop_segment_outliers(positioned_clean(spark, folder)).select(*sensors.CLEAN_COLUMNS)
+    rows = sensors.drop_segment_outliers(positioned_clean(spark, folder)).select(*sensors.CLEAN_COLUMNS)
+    return materialize(rows)
 
 
 def drop_segment_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint folder for a job's written tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/fluxcast-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for tables that many later jobs read (training rows, fold tables): they are neither
+    recomputed nor lost with an executor, because the checkpoint lives on shared storage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
