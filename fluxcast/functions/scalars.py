@@ -111,3 +111,13 @@ def hash_rank_key(seed: Column | str | int, *parts: Column | str | int) -> Colum
         items.append(F.lit(str(p)) if isinstance(p, int) else _col(p).cast("string"))
     text = F.concat_ws(":", *items)
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
+def share_of(n: Column | str, share: float) -> Column:
+    """floor(share * n + 0.5) computed in exact decimal arithmetic.
+
+    In binary floating point 0.7 * 85 is 59.4999..., which would round a half-way quota down.
+    """
+    from decimal import Decimal
+    n = _col(n).cast("decimal(38,0)")
+    return F.floor(n * F.lit(Decimal(str(share))) + F.lit(Decimal("0.5"))).cast("long")

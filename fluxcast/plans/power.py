@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key
+from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key, share_of
 from fluxcast.operators import encoding, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, residual_report as _residual_report
 from fluxcast.operators.ordering import ordered_prefix
@@ -302,7 +302,7 @@ def stratified_split(clean: DataFrame, label: str = "power", train: float = 0.7,
     ranked = _hash_ranked(b, hash_rank_key(seed, "reading_id"), ["bin"])
     sizes = b.groupBy("bin").agg(F.count(F.lit(1)).alias("__n"))
     j = ranked.join(sizes, "bin")
-    cut = F.floor(F.col("__n") * train + 0.5)
+    cut = share_of("__n", train)
     return j.withColumn("part", F.when(F.col("__rank") < cut, F.lit("train")).otherwise(F.lit("valid"))).drop(
         "__n", "__rank", "__h")
 
@@ -319,8 +319,8 @@ def shuffle_splits(spark: SparkSession, folder: str, n_splits: int = 5, train: f
     n = scalars(rows, n=F.count(F.lit(1)))["n"]
     ex = rows.select("reading_id", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("split"))
     ranked = _hash_ranked(ex, hash_rank_key(seed, "split", "reading_id"), ["split"])
-    n_train = F.floor(n * train + 0.5)
-    n_test = F.floor(n * test + 0.5)
+    n_train = share_of(n, train)
+    n_test = share_of(n, test)
     part = (F.when(F.col("__rank") < n_train, F.lit("train"))
             .when(F.col("__rank") < n_train + n_test, F.lit("test")).otherwise(F.lit("unused")))
     return ranked.select(F.col("split").cast("int").alias("split"), "reading_id", part.alias("part"))
