@@ -65,7 +65,12 @@ def clean(raw: DataFrame) -> DataFrame:
     Kept when ts and power parse, all five sensors are present and not NaN, and every sensor
     satisfies ``SENSOR_BOUNDS`` strictly. Adds hour (0..23) and dow (Monday = 0).
     """
-    typed = typed_readings(dedupe(raw, "reading_id"))
+    return clean_rows(dedupe(raw, "reading_id"))
+
+
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """The row-wise part of ``clean`` (no deduplication), usable on a stream."""
+    typed = typed_readings(raw)
     ok = None
     for _, failed in _rule_failures(typed):
         ok = ~failed if ok is None else ok & ~failed
@@ -84,9 +89,9 @@ def clean_report(raw: DataFrame) -> DataFrame:
             .groupBy("rule").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Readings whose power text is present but not a number, with the reason."""
-    typed = typed_readings(dedupe(raw, "reading_id"))
+    typed = typed_readings(dedupe(raw, "reading_id") if deduplicate else raw)
     bad = F.col("power_text").isNotNull() & F.col("power").isNull()
     return typed.where(bad).select(
         "reading_id", "plant_id", "ts", *SENSORS, "power_text",

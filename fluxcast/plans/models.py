@@ -173,7 +173,7 @@ def _oof(spark: SparkSession, folder: str, make, score: bool = False):
 
 
 def decision_tree_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
-    """Out-of-fold power forecast of one regression tree (depth 8, at least 5 rows per leaf)."""
+    """Out-of-fold power forecast of one regression tree (depth 5, at least 50 rows per leaf)."""
     return _stored_oof(spark, folder, "tree")
 
 

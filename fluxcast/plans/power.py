@@ -385,3 +385,15 @@ def regression_metrics_by_plant(spark: SparkSession, folder: str) -> DataFrame:
 def residual_report(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted per power bin for the global-mean power forecast."""
     return _residual_report(mean_power_forecast(spark, folder), "power", "prediction", POWER_EDGES)
+
+
+def stream_clean_sensors(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Clean the labelled readings as a stream (one catch-up run) and return the appended table.
+
+    Gives the same rows as ``clean_sensors``; see ``fluxcast.streaming.sensors`` for restarts.
+    """
+    from fluxcast.session import work_path
+    from fluxcast.streaming.sensors import run_until_caught_up
+    base = out_path or work_path(spark, "stream_clean_sensors")
+    source = f"{folder.rstrip('/')}/plant_sensors.parquet"
+    return run_until_caught_up(spark, source, f"{base}/clean", f"{base}/_checkpoints").select(*sensors.CLEAN_COLUMNS)

@@ -32,7 +32,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, type(x).__name__, str(x) if isinstance(x, tuple) else x))
+    return tuple(out)
 
 
 def same_value(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
