@@ -197,6 +197,12 @@ def boosted_trees_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_oof(spark, folder, "boosted")
 
 
+def rbf_regression_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold power forecast of a Huber regression on 100 random Fourier features that
+    approximate the RBF kernel exp(-0.01*|z - z'|^2)."""
+    return _stored_oof(spark, folder, "rbf")
+
+
 CV_MODELS = {"linear": M.linear_regression, "tree": M.decision_tree,
              "forest": lambda: M.random_forest(trees=100), "boosted": M.boosted_trees}
 
