@@ -230,3 +230,17 @@ def summarize_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Leaderboard of the cross-validated models: cv_rmse, spread and rank."""
     from fluxcast.operators.metrics import summarize_folds as leaderboard
     return leaderboard(cross_validate_models(spark, folder)).select("model", "folds", "cv_rmse", "spread", "rank")
+
+
+def knn_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold nearest-neighbour power forecasts on standardized features: the mean of the
+    8 nearest readings of other folds ('k8_uniform') and the 1/distance-weighted mean of the 50
+    nearest ('k50_distance'); exact, ties to the lower reading_id."""
+    from fluxcast.operators.neighbours import knn_out_of_fold as knn
+    table = training_table(spark, folder)
+    out = None
+    for scheme, k, weighted in (("k8_uniform", 8, False), ("k50_distance", 50, True)):
+        part = knn(table, FEATURES, "power", "reading_id", "fold", k, weighted).select(
+            F.lit(scheme).alias("scheme"), "reading_id", F.col("fold").cast("int").alias("fold"), "prediction")
+        out = part if out is None else out.unionByName(part)
+    return out

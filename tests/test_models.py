@@ -132,3 +132,19 @@ def test_gram_subtraction_equals_refit(spark):
     direct = linear.gram(df.where(F.col("fold") == 0), ["a", "b"], "y")[None]
     diff = whole - grams[1]
     assert np.allclose(diff.xtx, direct.xtx) and np.allclose(diff.xty, direct.xty)
+
+
+def test_knn_is_exact(spark, sf_small, design):
+    table, z, y = design
+    table = table.reset_index(drop=True)
+    ids, fold = table["reading_id"].to_numpy(), table["fold"].to_numpy()
+    got = {(r["scheme"], r["reading_id"]): r["prediction"] for r in models.knn_out_of_fold(spark, sf_small).collect()}
+    for i in range(len(table)):
+        d2 = ((z - z[i]) ** 2).sum(1)
+        cand = np.where(fold != fold[i])[0]
+        order = cand[np.lexsort((ids[cand], d2[cand]))]
+        assert np.isclose(got[("k8_uniform", ids[i])], y[order[:8]].mean())
+        d = np.sqrt(d2[order[:50]])
+        sel = y[order[:50]]
+        expected = sel[d == 0].mean() if (d == 0).any() else (sel / d).sum() / (1 / d).sum()
+        assert np.isclose(got[("k50_distance", ids[i])], expected)
