@@ -86,6 +86,7 @@ JOBS = {
     "bagged_trees_out_of_fold": models.bagged_trees_out_of_fold,
     "randomized_trees_out_of_fold": models.randomized_trees_out_of_fold,
     "boosted_trees_out_of_fold": models.boosted_trees_out_of_fold,
+    "mlp_out_of_fold": models.mlp_out_of_fold,
     "knn_out_of_fold": models.knn_out_of_fold,
     "rbf_regression_out_of_fold": models.rbf_regression_out_of_fold,
     "out_of_fold_meta_features": stacking.out_of_fold_meta_features,

@@ -203,6 +203,12 @@ def rbf_regression_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_oof(spark, folder, "rbf")
 
 
+def mlp_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold power forecast of a dense ReLU network (32 and 16 units) over ten contiguous
+    folds, with early stopping on each model's validation fold (patience 2, at most 100 epochs)."""
+    return _stored_oof(spark, folder, "mlp")
+
+
 CV_MODELS = {"linear": M.linear_regression, "tree": M.decision_tree,
              "forest": lambda: M.random_forest(trees=100), "boosted": M.boosted_trees}
 
