@@ -17,8 +17,8 @@ def global_mean(train: DataFrame, target: str) -> DataFrame:
 
 def predict_global_mean(train: DataFrame, test: DataFrame, target: str,
                         out: str = "prediction") -> DataFrame:
-    """Every test row gets the training mean (a one-row broadcast, bounded by construction)."""
-    return test.crossJoin(F.broadcast(global_mean(train, target))).withColumnRenamed("__mean", out)
+    """Every test row gets the training mean (a scalar subquery, computed once)."""
+    return test.withColumn(out, global_mean(train, target).select("__mean").scalar())
 
 
 def predict_group_stat(train: DataFrame, test: DataFrame, by: str, target: str, stat: str = "mean",
@@ -30,9 +30,8 @@ def predict_group_stat(train: DataFrame, test: DataFrame, by: str, target: str,
     res = test.join(stats, by, "left")
     pred = F.col("__stat")
     if fallback_global:
-        res = res.crossJoin(F.broadcast(global_mean(train, target)))
-        pred = F.coalesce(pred, F.col("__mean"))
-    return res.withColumn(out, pred).drop("__stat", "__mean")
+        pred = F.coalesce(pred, global_mean(train, target).select("__mean").scalar())
+    return res.withColumn(out, pred).drop("__stat")
 
 
 def backtest_persistence(labelled: DataFrame, target: str = "volume", lags: Sequence[int] = (1, 2),

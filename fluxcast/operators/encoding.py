@@ -23,10 +23,10 @@ SCHEMES = ["kfold", "loo", "smoothed", "expanding"]
 CUSTOMER_BLOCK = 4096
 
 
-def contiguous_fold(index: Column | str, n: Column | str, k: int) -> Column:
+def contiguous_fold(index: Column | str, n: Column | str | int, k: int) -> Column:
     """Fold of a 0-based row index: k contiguous blocks, the first ``n mod k`` one row larger."""
     idx = F.col(index) if isinstance(index, str) else index
-    n = F.col(n) if isinstance(n, str) else n
+    n = F.col(n) if isinstance(n, str) else (F.lit(n) if isinstance(n, int) else n)
     q = F.floor(n / k)
     r = n - q * k
     big = r * (q + 1)
@@ -43,9 +43,8 @@ def with_folds(df: DataFrame, k: int = 5, id_col: str = "customer_id",
                period_col: str = "period") -> DataFrame:
     """Rows numbered from 0 in (id, period) order and cut into k contiguous folds."""
     idx = add_row_index(df, [id_col, period_col], customer_order_levels(id_col), (), "row_index")
-    n = df.agg(F.count(F.lit(1)).alias("__n"))
-    return (idx.crossJoin(F.broadcast(n))
-            .withColumn("fold", contiguous_fold("row_index", "__n", k)).drop("__n"))
+    n = df.select(F.count(F.lit(1))).scalar()
+    return idx.withColumn("fold", contiguous_fold("row_index", n, k))
 
 
 def global_target_mean(df: DataFrame, target: str) -> DataFrame:
@@ -74,7 +73,7 @@ def encode_kfold(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     stats = per_fold.select("column_name", "key", "fold",
                             F.col("S").alias("S_f"), F.col("N").alias("N_f"),
                             F.sum("S").over(w).alias("S"), F.sum("N").over(w).alias("N"))
-    j = _null_safe_join(long, stats, ["column_name", "key", "fold"], "left").crossJoin(F.broadcast(g))
+    j = _null_safe_join(long, stats, ["column_name", "key", "fold"], "left").withColumn("__g", g.select("__g").scalar())
     other_n = F.col("N") - F.col("N_f")
     value = F.when(other_n > 0, (F.col("S") - F.col("S_f")) / other_n).otherwise(F.col("__g"))
     return j.withColumn("value", value).drop("S_f", "N_f", "S", "N", "__g")
@@ -82,7 +81,7 @@ def encode_kfold(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
 
 def _with_category_totals(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     stats = category_stats(long, target, False)
-    return _null_safe_join(long, stats, ["column_name", "key"], "left").crossJoin(F.broadcast(g))
+    return _null_safe_join(long, stats, ["column_name", "key"], "left").withColumn("__g", g.select("__g").scalar())
 
 
 def encode_leave_one_out(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def running_totals(long: DataFrame, target: str, id_col: str = "customer_id",
 def encode_expanding(long: DataFrame, target: str, g: DataFrame, id_col: str = "customer_id",
                      period_col: str = "period") -> DataFrame:
     """Mean target of the category's earlier rows, or ``g`` for its first row."""
-    rt = running_totals(long, target, id_col, period_col).crossJoin(F.broadcast(g))
+    rt = running_totals(long, target, id_col, period_col).withColumn("__g", g.select("__g").scalar())
     value = F.when(F.col("prior_count") > 0, F.col("prior_sum") / F.col("prior_count")).otherwise(F.col("__g"))
     return rt.withColumn("value", value).drop("__g")
 
@@ -120,7 +119,7 @@ def encode_expanding(long: DataFrame, target: str, g: DataFrame, id_col: str = "
 def apply_encoding(rows_long: DataFrame, train_long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     """Training mean target of each row's category (null-safe), or ``g`` for unseen categories."""
     stats = category_stats(train_long, target, False)
-    j = _null_safe_join(rows_long, stats, ["column_name", "key"], "left").crossJoin(F.broadcast(g))
+    j = _null_safe_join(rows_long, stats, ["column_name", "key"], "left").withColumn("__g", g.select("__g").scalar())
     value = F.when(F.col("N") > 0, F.col("S") / F.col("N")).otherwise(F.col("__g"))
     return j.withColumn("value", value).drop("S", "N", "__g")
 
@@ -175,16 +174,17 @@ def standardize_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def standardize(df: DataFrame, stats: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
     """z = (x - mean) / deviation with training ``stats``; null stays null."""
-    j = df.crossJoin(F.broadcast(stats))
+    j = df
     for c in cols:
-        j = j.withColumn(c + suffix, (F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}"))
-    return j.drop(*[x for c in cols for x in (f"__m_{c}", f"__s_{c}")])
+        m, s = stats.select(f"__m_{c}").scalar(), stats.select(f"__s_{c}").scalar()
+        j = j.withColumn(c + suffix, (F.col(c) - m) / s)
+    return j
 
 
 def scale_min_max(df: DataFrame, col: str) -> DataFrame:
     """scaled = (x - min) / w and restored = scaled*w + min, w = max - min (1 if that is 0)."""
-    stats = df.agg(F.min(col).alias("__lo"), F.max(col).alias("__hi"))
-    j = df.crossJoin(F.broadcast(stats))
-    w = F.when((F.col("__hi") - F.col("__lo")) == 0, F.lit(1.0)).otherwise(F.col("__hi") - F.col("__lo"))
-    j = j.withColumn("__w", w).withColumn("scaled", (F.col(col) - F.col("__lo")) / F.col("__w"))
-    return j.withColumn("restored", F.col("scaled") * F.col("__w") + F.col("__lo")).drop("__lo", "__hi", "__w")
+    lo = df.select(F.min(col)).scalar()
+    hi = df.select(F.max(col)).scalar()
+    w = F.when((hi - lo) == 0, F.lit(1.0)).otherwise(hi - lo)
+    j = df.withColumn("scaled", (F.col(col) - lo) / w)
+    return j.withColumn("restored", F.col("scaled") * w + lo)

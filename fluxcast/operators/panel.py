@@ -96,7 +96,8 @@ def prepare_panel(history: DataFrame, requests: DataFrame) -> DataFrame:
     has_hist = F.max("hist_key").over(w) == 1
     attrs = {a: F.when(has_hist, F.min(f"h_{a}").over(w)).otherwise(F.min(f"r_{a}").over(w))
              for a in ATTRIBUTES}
-    zip_mode = most_frequent(requests, "zip_code").select(F.col("zip_code").alias("__zip_mode"))
+    # The most frequent ZIP code is a scalar subquery: computed once, inlined, no join.
+    zip_mode = most_frequent(requests, "zip_code").select("zip_code").scalar()
     panel = keyed.select(
         "customer_id", "period",
         attrs["gas"].alias("gas"), attrs["market_domain"].alias("market_domain"),
@@ -105,11 +106,9 @@ def prepare_panel(history: DataFrame, requests: DataFrame) -> DataFrame:
         (F.max("req_key").over(w) == 1).alias("in_requests"),
         "volume",
     )
-    # The mode is a one-row table: broadcasting it is bounded by construction.
-    panel = panel.join(F.broadcast(zip_mode), how="left")
     return panel.select(
         "customer_id", "period", "gas", "market_domain", "sales",
-        F.coalesce("zip_code", "__zip_mode").cast("int").alias("zip_code"),
+        F.coalesce(F.col("zip_code"), zip_mode).cast("int").alias("zip_code"),
         "requested", "in_requests", "volume",
     )
 
