@@ -209,6 +209,12 @@ def mlp_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_oof(spark, folder, "mlp")
 
 
+def adaboost_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold power forecast of AdaBoost.R2: 300 rounds of depth-3 regression trees,
+    learning rate 0.01, square loss; each prediction is the weighted median of the trees."""
+    return _stored_oof(spark, folder, "adaboost")
+
+
 CV_MODELS = {"linear": M.linear_regression, "tree": M.decision_tree,
              "forest": lambda: M.random_forest(trees=100), "boosted": M.boosted_trees}
 
