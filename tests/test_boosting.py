@@ -114,3 +114,20 @@ def test_weighted_median_picks_half_weight():
     weights = np.array([0.2, 0.3, 0.5])
     # Row 1 sorted: 1 (0.3), 2 (0.5) reaches half; row 2 sorted: 1 (0.5) reaches half.
     assert boosting.weighted_median(preds, weights).tolist() == [2.0, 1.0]
+
+
+def test_adaboost_beats_fold_mean(spark, sf_small):
+    from fluxcast.plans import models, power
+    table = power.with_folds(power.training_rows(spark, sf_small)).select(
+        "reading_id", "fold", "power").toPandas()
+    oof = models.adaboost_out_of_fold(spark, sf_small).toPandas()
+    assert len(oof) == len(table) == oof["reading_id"].nunique()
+    oof = oof.merge(table, on=["reading_id", "fold"])
+    base = []
+    for f in oof["fold"].unique():
+        other = table[table["fold"] != f]["power"].mean()
+        base.append(((oof[oof["fold"] == f]["power"] - other) ** 2).to_numpy())
+    rmse = np.sqrt(((oof["power"] - oof["prediction"]) ** 2).mean())
+    assert rmse < np.sqrt(np.concatenate(base).mean())
+    assert np.isfinite(oof["prediction"]).all()
+    assert oof["prediction"].between(table["power"].min(), table["power"].max()).all()
