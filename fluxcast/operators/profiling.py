@@ -134,7 +134,11 @@ def equal_width_bins(values: DataFrame, value: str, bins: int, by: Sequence[str]
     idx = F.when(F.col("width") > 0,
                  F.least(F.floor((F.col(value) - F.col("__lo")) / F.col("width")), F.lit(bins - 1))
                  ).otherwise(F.lit(0)).cast("int")
-    joined = v.join(stats, by, "inner") if by else v.crossJoin(F.broadcast(stats))
+    if by:
+        joined = v.join(stats, by, "inner")
+    else:
+        # One group: its bounds are scalar subqueries, computed once, with no join.
+        joined = v.select(value, *[stats.select(c).scalar().alias(c) for c in ("__lo", "width")])
     counts = joined.select(*by, idx.alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("rows"))
     out = grid.join(counts, by + ["bin"], "left")
     return out.select(*by, "bin",

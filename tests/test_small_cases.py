@@ -149,3 +149,14 @@ def test_missing_runs(spark):
     got = sorted((r["first_id"], r["last_id"], r["rows"]) for r in
                  sensors.missing_runs(df, "id", F.col("x").isNull()).collect())
     assert got == [(1, 2, 2), (5, 5, 1), (20, 20, 1)]
+
+
+def test_equal_width_bins_with_and_without_groups(spark):
+    rows = [("a", 0.0), ("a", 1.0), ("a", 4.0), ("a", None), ("b", 2.0), ("b", 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    whole = {r["bin"]: (r["lo"], r["hi"], r["rows"], r["total"])
+             for r in profiling.equal_width_bins(df, "x", 2).collect()}
+    assert whole == {0: (0.0, 2.0, 2, 5), 1: (2.0, 4.0, 3, 5)}
+    grouped = {(r["g"], r["bin"]): r["rows"] for r in profiling.equal_width_bins(df, "x", 2, ["g"]).collect()}
+    # Group b has one distinct value: a single bin of width 0.
+    assert grouped == {("a", 0): 2, ("a", 1): 1, ("b", 0): 2}
