@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fluxcast.operators.quantiles import exact_percentiles
+
+# Quartile names and their fractions, as box plots and summaries report them.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
 
 def _num(c: str) -> Column:
     return F.col(c).cast("double")
@@ -65,11 +70,14 @@ def profile(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, linearly interpolated quartiles and max of each column."""
     long = melt(df, [], cols, "column_name", "value", "double").where(F.col("value").isNotNull())
-    return long.groupBy("column_name").agg(
+    basic = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.75).alias("q3"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    # A column is one group of all its rows: its quartiles are found by counting, not by
+    # collecting its values in one task.
+    q = exact_percentiles(long, ["column_name"], "value", QUARTILES).drop("rows")
+    return basic.join(q, "column_name").select(
+        "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -150,15 +158,13 @@ def equal_width_bins(values: DataFrame, value: str, bins: int, by: Sequence[str]
 def box_stats(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of ``value`` per key group.
 
-    Quartiles come from one grouped aggregate; rows are joined back to their group's fences to
-    find the whiskers and count outliers in a second aggregate.
+    Quartiles are found by counting (``exact_percentiles``), so a hot group is never held in one
+    task; rows are joined back to their group's fences to find the whiskers and count outliers
+    in a second aggregate.
     """
     keys = list(keys)
     v = long.where(F.col(value).isNotNull())
-    q = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(value, 0.25).alias("q1"), F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"))
+    q = exact_percentiles(v, keys, value, QUARTILES)
     q = (q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
          .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     j = v.join(q.select(*keys, "__lo", "__hi"), keys, "inner")

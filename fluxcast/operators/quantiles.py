@@ -32,8 +32,11 @@ IV = ["__a", "__b"]
 
 
 def _resolve_ranks(counted: DataFrame, keys: list[str], ranks: DataFrame, fanout: int,
-                   max_distinct: int, max_levels: int) -> DataFrame:
-    """(keys, __rank, __value): the value at each 0-based rank of its group's sorted values."""
+                   max_distinct: int, max_levels: int, held: list) -> DataFrame:
+    """(keys, __rank, __value): the value at each 0-based rank of its group's sorted values.
+
+    Per-level interval statistics are cached and appended to ``held`` for the caller to release.
+    """
     pending = ranks.select(*keys, "__rank", F.lit(float("-inf")).alias("__a"),
                            F.lit(float("inf")).alias("__b"), F.lit(0).cast("long").alias("__base"))
     found = []
@@ -43,7 +46,8 @@ def _resolve_ranks(counted: DataFrame, keys: list[str], ranks: DataFrame, fanout
             (F.col("__v") >= F.col("__a")) & (F.col("__v") <= F.col("__b")))
         stats = cand.groupBy(*keys, *IV).agg(F.count(F.lit(1)).alias("__d"),
                                              F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
-        stats = materialize(stats)
+        stats = stats.cache()
+        held.append(stats)
         last = level == max_levels
         small = stats if last else stats.where(F.col("__d") <= max_distinct)
         inside = _null_safe_join(cand, small.select(*keys, *IV), keys + IV, "inner")
@@ -66,6 +70,8 @@ def _resolve_ranks(counted: DataFrame, keys: list[str], ranks: DataFrame, fanout
         start = F.col("__base") + F.col("__kbefore")
         moved = _null_safe_join(pending, buckets, keys + IV, "inner").where(
             (F.col("__rank") >= start) & (F.col("__rank") < start + F.col("__kc")))
+        # A checkpoint, not a cache: it also cuts the plan, which would otherwise nest every
+        # earlier level several times.
         pending = materialize(moved.select(*keys, "__rank", F.col("__ka").alias("__a"),
                                            F.col("__kb").alias("__b"), start.cast("long").alias("__base")))
     out = found[0]
@@ -99,7 +105,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
         wanted = part if wanted is None else wanted.unionByName(part)
     ranks = (wanted.select(*keys, F.col("__lo").alias("__rank"))
              .unionByName(wanted.select(*keys, F.col("__hi").alias("__rank"))).distinct())
-    values = materialize(_resolve_ranks(counted, keys, ranks, fanout, max_distinct, max_levels))
+    held = []
+    values = materialize(_resolve_ranks(counted, keys, ranks, fanout, max_distinct, max_levels, held))
+    for table in held:
+        table.unpersist()
     lo = values.select(*keys, F.col("__rank").alias("__lo"), F.col("__value").alias("__vlo"))
     hi = values.select(*keys, F.col("__rank").alias("__hi"), F.col("__value").alias("__vhi"))
     j = _null_safe_join(_null_safe_join(wanted, lo, keys + ["__lo"], "inner"), hi, keys + ["__hi"], "inner")
