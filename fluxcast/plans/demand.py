@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluxcast.operators import baselines, encoding, profiling
 from fluxcast.operators import panel as P
 from fluxcast.operators.metrics import regression_metrics
+from fluxcast.operators.quantiles import exact_percentiles
 from fluxcast.sources.tables import read_table
 
 
@@ -117,10 +118,15 @@ def volume_group_stats(spark: SparkSession, folder: str) -> DataFrame:
     lab = P.labelled(demand_panel(spark, folder))
     out = lab.groupingSets([["market_domain", "gas"], []], "market_domain", "gas").agg(
         F.sum("volume").alias("total"), F.count(F.lit(1)).alias("rows"), F.avg("volume").alias("mean"),
-        F.median("volume").alias("median"), F.min("volume").alias("min"), F.max("volume").alias("max"),
-        F.grouping_id().alias("__g"))
+        F.min("volume").alias("min"), F.max("volume").alias("max"), F.grouping_id().alias("__g"))
     out = out.where((F.col("__g") > 0) | (F.col("market_domain").isNotNull() & F.col("gas").isNotNull()))
-    return out.select("market_domain", "gas", "total", "rows", "mean", "median", "min", "max")
+    # Medians by exact counting: a (market, gas) pair may hold a third of all rows.
+    half = {"median": 0.5}
+    pair_median = exact_percentiles(lab, ["market_domain", "gas"], "volume", half).drop("rows")
+    overall = exact_percentiles(lab, [], "volume", half).select("median").scalar()
+    pairs = out.where(F.col("__g") == 0).join(pair_median, ["market_domain", "gas"], "left")
+    whole = out.where(F.col("__g") > 0).withColumn("median", overall)
+    return pairs.unionByName(whole).select("market_domain", "gas", "total", "rows", "mean", "median", "min", "max")
 
 
 def volume_box_stats(spark: SparkSession, folder: str) -> DataFrame:
