@@ -116,6 +116,7 @@ def _search_shards(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                        right["vec_id"].to_numpy(), _matrix(right["vector"], width), floor, k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (x.astype(np.int64) for x in found))))
 
+    queries = queries.select(*(F.col(c).alias(c) for c in queries.columns))
     return points.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(run, _FOUND)
 
 
