@@ -5,10 +5,11 @@
 2. All sets follow one global order, the most frequent n-grams last.  Two sets can only reach
    the threshold if they share an n-gram near their beginning.  Those beginnings meet in a
    shuffle by n-gram; a task sends one row per n-gram for all its own rows that share it.
-3. Every node is first compared with the smallest and largest node it shares an n-gram with.
+3. Every node is first compared with three others that it shares many of these n-grams with.
    This joins large groups of near copies at a cost that is linear in their size.
 4. Only n-grams that still lie in more than one component are paired in full, and only between
-   components, so no link between different texts is lost.
+   components, so no link between different texts is lost.  Pairs whose beginnings share too
+   little for the threshold are passed over.
 
 Comparisons run on a prefix tree: the sets of up to ``TREE_SETS`` partners share the overlap of
 their common beginnings, and subtrees whose remaining length cannot reach the threshold are cut.
@@ -28,7 +29,9 @@ from fluxcast.llm.tables import read, store
 #: Sets in one prefix tree; more partners of a node go to further trees.
 TREE_SETS = 256
 #: N-grams merged in one task of the shuffle by n-gram.
-MERGE_GRAMS = 1_000_000
+MERGE_GRAMS = 250_000
+#: Bits of the bitmap that tells which documents take part in a comparison.
+SIEVE_BITS = 1 << 26
 #: So many of the most frequent n-grams are put last in the global order.
 LATE_GRAMS = 500_000
 #: A batch reports n-grams that so many of its different sets share.
@@ -88,11 +91,13 @@ def _needed(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray, parts: int) -> DataFrame:
-    """``gram``, ``node``, ``n``, ``short`` for n-grams at the beginning of two or more sets.
+def _common(n, m, percent: int):
+    """N-grams that the beginnings of two sets must share: all that the longer rest cannot give."""
+    return F.ceil((n + m) * percent / (100 + percent)) - F.ceil(F.greatest(n, m) * percent / 100) + 1
 
-    ``short`` marks n-grams early enough for a partner of at least the same size.
-    """
+
+def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray, parts: int) -> DataFrame:
+    """``gram``, ``node`` and ``n`` (set size) for n-grams at the beginning of two or more sets."""
     spark = docs.sparkSession
     order = np.argsort(late, kind="stable")
     shared = spark.sparkContext.broadcast((late[order], order))
@@ -108,7 +113,7 @@ def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray
                     rows.setdefault(_set_id(grams), grams)
             if not rows:
                 continue
-            firsts, shorts = [], []
+            firsts = []
             for grams in rows.values():
                 n = len(grams)
                 maybe = np.flatnonzero(marks[(grams & np.uint64((1 << 20) - 1)).astype(np.int64)])
@@ -118,16 +123,13 @@ def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray
                     places = np.full(n, -1)
                     places[maybe[hit]] = rank[at[hit]]
                     grams = grams[np.argsort(places, kind="stable")]
-                kept = grams[:n - -(-percent * n // 100) + 1]
-                firsts.append(kept)
-                shorts.append(np.arange(len(kept)) <= n - _needed(n, n, percent))
+                firsts.append(grams[:n - -(-percent * n // 100) + 1])
             lengths = [len(x) for x in firsts]
             gram = np.concatenate(firsts)
             by = np.argsort(gram, kind="stable")
             gram = gram[by]
             node = np.repeat(np.fromiter(rows, np.int64, len(rows)), lengths)[by]
             n = np.repeat(np.array([len(x) for x in rows.values()], np.int32), lengths)[by]
-            short = np.concatenate(shorts)[by]
             same = gram[1:] == gram[:-1]
             later = np.concatenate([[False], same])
             paired = later | np.concatenate([same, [False]])
@@ -142,16 +144,16 @@ def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray
             rows_at = np.concatenate([g for _, g in groups])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in groups], pa.int32())]
-                + [pa.ListArray.from_arrays(bounds, pa.array(x[rows_at])) for x in (gram.view(np.int64), node, n, short, paired)],
-                ["part", "gram", "node", "n", "short", "paired"])
+                + [pa.ListArray.from_arrays(bounds, pa.array(x[rows_at])) for x in (gram.view(np.int64), node, n, paired)],
+                ["part", "gram", "node", "n", "paired"])
 
     def merge(key, table):
         columns = [np.concatenate([c.values.to_numpy(zero_copy_only=False)[c.offsets[0].as_py():c.offsets[-1].as_py()]
-                                   for c in table[name].chunks]) for name in ("gram", "node", "n", "short", "paired")]
+                                   for c in table[name].chunks]) for name in ("gram", "node", "n", "paired")]
         if key[0].as_py() < parts:
             by = np.lexsort(columns[1::-1])
             columns = [c[by] for c in columns]
-            gram, node, paired = columns[0], columns[1], columns[4].copy()
+            gram, node, paired = columns[0], columns[1], columns[3]
             same = gram[1:] == gram[:-1]
             other = same & (node[1:] != node[:-1])
             run = np.concatenate([[0], np.cumsum(~same)])
@@ -160,11 +162,11 @@ def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray
             mixed[run[paired]] = True
             keep = mixed[run] & ~np.concatenate([[False], same & ~other])
             columns = [c[keep] for c in columns]
-        return pa.table(dict(zip(("gram", "node", "n", "short"), columns)))
+        return pa.table(dict(zip(("gram", "node", "n"), columns)))
 
     packed = docs.select("text").mapInArrow(
-        run, "part int, gram array<long>, node array<long>, n array<int>, short array<boolean>, paired array<boolean>")
-    return packed.groupBy("part").applyInArrow(merge, "gram long, node long, n int, short boolean")
+        run, "part int, gram array<long>, node array<long>, n array<int>, paired array<boolean>")
+    return packed.groupBy("part").applyInArrow(merge, "gram long, node long, n int")
 
 
 def _overlapping(probe: np.ndarray, ids: list[int], sets: list[np.ndarray], percent: int) -> list[int]:
@@ -226,6 +228,36 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return probes.union(members).groupBy("a", "tree").applyInArrow(compare, "a long, b long")
 
 
+def sets_of(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``grams`` of every node in ``pairs``; ``firsts`` names a document of each node.
+
+    A bitmap of fixed size tells the tasks which documents may be needed, so that other texts are
+    neither hashed nor shuffled.  Where it lets too many through, the join drops them.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bit = F.expr(f"pmod(xxhash64(doc_id), {SIEVE_BITS})")
+    marked = nodes.join(firsts, "node").select((bit + 1).alias("bit"))
+    pieces = marked.groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    sieve = np.zeros(SIEVE_BITS // 8, dtype=np.uint8)
+    for row in pieces.collect():
+        start = (row["piece"] - 1) * len(row["bits"])
+        sieve[start:start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+
+    def run(batches):
+        for batch in batches:
+            bits = batch["bit"].to_numpy()
+            some = batch.filter(pa.array((shared.value[bits >> 3] >> (bits & 7) & 1).astype(bool)))
+            for part in text_blocks([some], "text"):
+                sets = _sets(part["text"], size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "grams"])
+
+    found = docs.select(bit.alias("bit"), "text").mapInArrow(run, "node long, grams array<long>")
+    return store(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -242,25 +274,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     starts = store(shared_beginnings(docs, size, percent, late, parts), "shared-beginnings")
 
     firsts = summary.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = starts.select("node").distinct().join(firsts, "node")
-
-    def hashed(batches):
-        for batch in text_blocks(batches, "text"):
-            grams = _sets(batch["text"], size)
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array([_set_id(s) if len(s) else None for s in grams], pa.int64()),
-                 pa.array([s.view(np.int64) for s in grams], pa.list_(pa.int64()))], ["node", "own", "grams"])
-
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("node", "text")
-    sets = store(texts.mapInArrow(hashed, "node long, own long, grams array<long>")
-                 .where("node = own").select("node", "grams").dropDuplicates(["node"]), "sets")
-
     ends = starts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                      F.min("n").alias("least"), F.max("n").alias("most"))
-    near = (starts.join(ends, "gram").select(F.explode(F.array("low", "high")).alias("a"), F.col("node").alias("b"))
-            .where("a <> b").distinct())
-    tried = store(near, "first-pairs")
-    links = store(verify(tried, sets, percent), "first-links")
+                                      F.min(F.struct(F.xxhash64("node"), "n", "node"))["node"].alias("any"))
+    near = (starts.join(ends, "gram").select(F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("a"), F.col("node").alias("b"), "n")
+            .where("a <> b").groupBy("a", "b", "n").count().where(F.col("count") >= _common(F.col("n"), F.col("n"), percent)))
+    tried = store(near.select("a", "b"), "first-pairs")
+    links = store(verify(tried, sets_of(docs, tried, firsts, size), percent), "first-links")
     groups = components(links)
 
     placed = starts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -269,12 +288,17 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     still = store(placed.join(spread, "gram"), "open-beginnings")
     x, y = still.where("component <> main").alias("x"), still.alias("y")
     fits = ((F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-            & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-            & (((F.col("x.n") <= F.col("y.n")) & F.col("x.short")) | ((F.col("y.n") <= F.col("x.n")) & F.col("y.short"))))
-    rest = (x.join(y, fits).select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+            & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+            & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent))
+    swap = F.col("x.node") < F.col("y.node")
+    rest = (x.join(y, fits)
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"),
+                    F.when(swap, F.col("y.n")).otherwise(F.col("x.n")).alias("n"), F.when(swap, F.col("x.n")).otherwise(F.col("y.n")).alias("m"))
+            .groupBy("a", "b", "n", "m").count().where(F.col("count") >= _common(F.col("n"), F.col("m"), percent)).select("a", "b")
             .join(tried, ["a", "b"], "left_anti")
             .join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-    more = store(verify(store(rest, "last-pairs"), sets, percent), "last-links")
+    rest = store(rest, "last-pairs")
+    more = store(verify(rest, sets_of(docs, rest, firsts, size), percent), "last-links")
     groups = components(links.union(more))
 
     named = (firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
