@@ -5,11 +5,13 @@
 2. All sets follow one global order, the most frequent n-grams last.  Two sets can only reach
    the threshold if they share an n-gram near their beginning.  Those beginnings meet in a
    shuffle by n-gram; a task sends one row per n-gram for all its own rows that share it.
-3. Every node is first compared with three others that it shares many of these n-grams with.
-   This joins large groups of near copies at a cost that is linear in their size.
+3. Every node is first compared with a few leaders that it shares many of these n-grams with.
+   While this joins many nodes, those left over are compared with new leaders of the largest
+   component, so that large groups of near copies cost little more than their size.
 4. Only n-grams that still lie in more than one component are paired in full, and only between
-   components, so no link between different texts is lost.  Pairs whose beginnings share too
-   little for the threshold are passed over.
+   components, so no link between different texts is lost.  Beginnings must share a number of
+   n-grams that follows from both sizes; the rarest of these has that many more frequent ones
+   behind it, so frequent n-grams at the very end of a beginning are not paired.
 
 Comparisons run on a prefix tree: the sets of up to ``TREE_SETS`` partners share the overlap of
 their common beginnings, and subtrees whose remaining length cannot reach the threshold are cut.
@@ -26,16 +28,22 @@ from fluxcast.llm.components import components
 from fluxcast.llm.shingles import mix, shingles_of, text_blocks, words_of
 from fluxcast.llm.tables import read, store
 
-#: Sets in one prefix tree; more partners of a node go to further trees.
+#: Sets in one prefix tree; more go to further trees.
 TREE_SETS = 256
+#: Sets that one task looks up in a tree; for more, the tree is built again.
+PROBE_SETS = 2_048
 #: N-grams merged in one task of the shuffle by n-gram.
 MERGE_GRAMS = 250_000
+#: Nodes of an n-gram that others are compared with in one turn.
+LEADERS = 4
+#: Another turn follows while more than this share of the compared pairs were links.
+GOING_ON = 0.2
 #: Bits of the bitmap that tells which documents take part in a comparison.
 SIEVE_BITS = 1 << 26
 #: So many of the most frequent n-grams are put last in the global order.
 LATE_GRAMS = 500_000
 #: A batch reports n-grams that so many of its different sets share.
-OFTEN_IN_BATCH = 3
+OFTEN_IN_BATCH = 2
 
 
 def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -172,11 +180,9 @@ def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray
 def _overlapping(probe: np.ndarray, ids: list[int], sets: list[np.ndarray], percent: int) -> list[int]:
     """Ids of the sets that reach the threshold with ``probe``, by one walk of their prefix tree.
 
-    Sorted by their n-grams, sets with a common beginning are neighbours, so a subtree is a range
-    of the sorted list and its shared n-grams are compared with the probe only once.
+    The sets come sorted by their n-grams.  Those with a common beginning are then neighbours, so a
+    subtree is a range of the list, and its shared n-grams are compared with the probe only once.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     found, subtrees = [], [(0, len(sets), 0, 0, 0)]
     while subtrees:
         low, high, depth, place, shared = subtrees.pop()
@@ -209,32 +215,31 @@ def _overlapping(probe: np.ndarray, ids: list[int], sets: list[np.ndarray], perc
     return found
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets reach the threshold; ``a`` is the one with many partners."""
-    trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
-    placed = pairs.join(trees, "a").select("a", "b", F.expr("pmod(xxhash64(b), trees)").alias("tree"))
-    probes = placed.select("a", "tree").distinct().join(sets, F.col("a") == F.col("node")).select("a", "tree", "node", "grams")
-    members = placed.join(sets, F.col("b") == F.col("node")).select("a", "tree", "node", "grams")
+def search_trees(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the probes and the members of each tree (``owner``, ``part``, ``node``)."""
+    lots = probes.groupBy("owner", "part").agg(F.ceil(F.count("*") / PROBE_SETS).alias("lots"))
+    asking = probes.join(lots, ["owner", "part"]).select("owner", "part", F.expr("pmod(xxhash64(node, 1), lots)").alias("lot"), "node", F.lit(True).alias("asks"))
+    held = members.join(lots, ["owner", "part"]).select(
+        "owner", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)).alias("lot"), "node", F.lit(False).alias("asks"))
 
-    def compare(key, table):
-        nodes = table["node"].to_pylist()
+    def look_up(key, table):
+        nodes, asks = table["node"].to_numpy(), table["asks"].to_numpy()
         sets = [np.asarray(x.values, dtype=np.int64).view(np.uint64) for x in table["grams"]]
-        own = nodes.index(key[0].as_py())
-        probe = sets.pop(own)
-        nodes.pop(own)
-        found = _overlapping(probe, nodes, sets, percent) if sets else []
-        return pa.table({"a": pa.array([key[0].as_py()] * len(found), pa.int64()), "b": pa.array(found, pa.int64())})
+        tree = [k for k in np.flatnonzero(~asks)]
+        tree.sort(key=lambda k: sets[k].astype(">u8").tobytes())
+        ids, kept = [int(nodes[k]) for k in tree], [sets[k] for k in tree]
+        links = [(int(nodes[k]), b) for k in np.flatnonzero(asks) if tree for b in _overlapping(sets[k], ids, kept, percent) if b != nodes[k]]
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
-    return probes.union(members).groupBy("a", "tree").applyInArrow(compare, "a long, b long")
+    return asking.union(held).join(sets, "node").groupBy("owner", "part", "lot").applyInArrow(look_up, "a long, b long")
 
 
-def sets_of(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
-    """``node`` and ``grams`` of every node in ``pairs``; ``firsts`` names a document of each node.
+def sets_of(docs: DataFrame, nodes: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``grams`` of each of the distinct ``nodes``; ``firsts`` names a document of each node.
 
     A bitmap of fixed size tells the tasks which documents may be needed, so that other texts are
     neither hashed nor shuffled.  Where it lets too many through, the join drops them.
     """
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bit = F.expr(f"pmod(xxhash64(doc_id), {SIEVE_BITS})")
     marked = nodes.join(firsts, "node").select((bit + 1).alias("bit"))
     pieces = marked.groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
@@ -258,6 +263,21 @@ def sets_of(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, size: int) ->
     return store(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
 
+def _with_leaders(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of a leader ``a`` and a node ``b`` that share enough n-grams at their beginnings.
+
+    Each n-gram has up to ``LEADERS`` leaders, drawn anew in each turn from the component that most
+    of its nodes are in; the nodes of all other components are compared with them.  In the first
+    turn components are null: the leaders come from all nodes and are compared with all.
+    """
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * LEADERS + k)), "node"))["node"] for k in range(LEADERS)]
+    leaders = (placed.groupBy("gram", "component").agg(F.count("*").alias("size"), F.array_distinct(F.array(*drawn)).alias("leaders"))
+               .groupBy("gram").agg(F.max_by(F.struct("component", "leaders"), F.struct("size", "component")).alias("main")))
+    return (placed.join(leaders, "gram").where("component is null or component <> main.component")
+            .select(F.explode("main.leaders").alias("a"), F.col("node").alias("b"), "n").where("a <> b")
+            .groupBy("a", "b", "n").count().where(F.col("count") >= _common(F.col("n"), F.col("n"), percent)).select("a", "b"))
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -274,32 +294,47 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     starts = store(shared_beginnings(docs, size, percent, late, parts), "shared-beginnings")
 
     firsts = summary.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    ends = starts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                      F.min(F.struct(F.xxhash64("node"), "n", "node"))["node"].alias("any"))
-    near = (starts.join(ends, "gram").select(F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("a"), F.col("node").alias("b"), "n")
-            .where("a <> b").groupBy("a", "b", "n").count().where(F.col("count") >= _common(F.col("n"), F.col("n"), percent)))
-    tried = store(near.select("a", "b"), "first-pairs")
-    links = store(verify(tried, sets_of(docs, tried, firsts, size), percent), "first-links")
-    groups = components(links)
-
-    placed = starts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    def search(probes, members, name):
+        probes, members = store(probes, f"{name}-probes"), store(members, f"{name}-members")
+        nodes = probes.select("node").union(members.select("node")).distinct()
+        return store(search_trees(probes, members, sets_of(docs, nodes, firsts, size), percent), f"{name}-links")
+
+    def compare(pairs, name):
+        pairs = store(pairs, f"{name}-pairs")
+        parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("parts"))
+        members = pairs.join(parts, "a").select(F.col("a").alias("owner"), F.expr("pmod(xxhash64(b), parts)").alias("part"), F.col("b").alias("node"))
+        return pairs, search(members.select("owner", "part", F.col("owner").alias("node")).distinct(), members, name)
+
+    placed = starts.withColumn("component", F.lit(None).cast("long"))
+    tried, links = compare(_with_leaders(placed, 0, percent), "first")
+    new, asked, turn = links, tried, 0
+    while True:
+        groups = components(links)
+        placed = starts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if new.count() <= GOING_ON * asked.count():
+            break
+        turn += 1
+        asked, new = compare(_with_leaders(placed, turn, percent).join(tried, ["a", "b"], "left_anti"), "more")
+        tried, links = tried.union(asked), links.union(new)
+
+    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / TREE_SETS).alias("parts"))
     spread = (placed.groupBy("gram", "component").count().groupBy("gram")
-              .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    still = store(placed.join(spread, "gram"), "open-beginnings")
-    x, y = still.where("component <> main").alias("x"), still.alias("y")
+              .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("nodes")))
+    later = F.expr("row_number() over (partition by node order by nodes desc, gram)")
+    part = F.expr("pmod(xxhash64(node), coalesce(parts, 1))")
+    still = (placed.join(spread, "gram").withColumn("later", later).where("groups > 1")
+             .join(parts, "component", "left").withColumn("part", part))
+    still = store(still.select("gram", "node", "n", "component", "part", "main", "later"), "open-beginnings")
+    x = still.where("component <> main").alias("x")
+    y = (still.groupBy("gram", "component", "part", "main").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("later").alias("later"))).alias("y")
+    fewest = F.least(_common(F.col("x.n"), F.col("y.low"), percent), _common(F.col("x.n"), F.col("y.high"), percent))
     fits = ((F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-            & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent))
-    swap = F.col("x.node") < F.col("y.node")
-    rest = (x.join(y, fits)
-            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"),
-                    F.when(swap, F.col("y.n")).otherwise(F.col("x.n")).alias("n"), F.when(swap, F.col("x.n")).otherwise(F.col("y.n")).alias("m"))
-            .groupBy("a", "b", "n", "m").count().where(F.col("count") >= _common(F.col("n"), F.col("m"), percent)).select("a", "b")
-            .join(tried, ["a", "b"], "left_anti")
-            .join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-    rest = store(rest, "last-pairs")
-    more = store(verify(rest, sets_of(docs, rest, firsts, size), percent), "last-links")
-    groups = components(links.union(more))
+            & ((F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component")))
+            & (F.col("y.low") * percent <= F.col("x.n") * 100) & (F.col("x.n") * percent <= F.col("y.high") * 100)
+            & (F.least("x.later", "y.later") >= fewest))
+    probes = x.join(y, fits).select(F.col("y.component").alias("owner"), F.col("y.part").alias("part"), F.col("x.node").alias("node")).distinct()
+    members = still.select(F.col("component").alias("owner"), "part", "node").distinct().join(probes, ["owner", "part"], "left_semi")
+    groups = components(links.union(search(probes, members, "last")))
 
     named = (firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
