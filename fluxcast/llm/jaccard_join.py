@@ -37,7 +37,7 @@ MERGE_GRAMS = 250_000
 #: Nodes of an n-gram that others are compared with in one turn.
 LEADERS = 4
 #: Another turn follows while more than this share of the compared pairs were links.
-GOING_ON = 0.2
+GOING_ON = 0.25
 #: Bits of the bitmap that tells which documents take part in a comparison.
 SIEVE_BITS = 1 << 26
 #: So many of the most frequent n-grams are put last in the global order.

@@ -36,7 +36,7 @@ class Sums:
         order = np.argsort(to, kind="stable")
         to = to[order]
         starts = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else to
-        return to[starts], starts, source[order], weight[order].astype(np.float32)
+        return to[starts], starts, source[order].astype(np.int32), weight[order].astype(np.float32)
 
     def apply(self, values: np.ndarray, back: bool = False) -> np.ndarray:
         rows, starts, source, weight = self.backward if back else self.forward
@@ -141,16 +141,20 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int, width: int = 2, ste
 def _fit(texts, labels, classes, width, steps, rare, seed) -> tuple[np.ndarray, np.ndarray]:
     """Class weights per n-gram bucket and bias, for classes of equal weight."""
     number, offsets, grams, bounds = words_and_grams(texts)
-    word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    word = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     text = np.repeat(np.arange(len(labels)), np.diff(offsets))
     lengths = np.diff(offsets) + NEUTRAL_WORDS
     pairs, times = np.unique(text * len(bounds) + number, return_counts=True)
     text, of_text = pairs // len(bounds), pairs % len(bounds)
-    share = (1 / np.maximum(np.diff(bounds), 1))[word]
+    share = (1 / np.maximum(np.diff(bounds), 1)).astype(np.float32)[word]
     often = np.bincount(grams, weights=np.bincount(of_text, minlength=len(bounds))[word], minlength=BUCKETS) >= 5
-    word, grams, share = word[often[grams]], grams[often[grams]], share[often[grams]]
-    known, column = np.unique(grams, return_inverse=True)
-    words = Sums(word, column, share, (len(bounds) - 1, len(known)))
+    often = often[grams]
+    word, grams, share = word[often], grams[often], share[often]
+    known = np.flatnonzero(np.bincount(grams, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, dtype=np.int32)
+    place[known] = np.arange(len(known))
+    words = Sums(word, place[grams], share, (len(bounds) - 1, len(known)))
+    del word, grams, share, often
     docs = Sums(text, of_text, times / lengths[text], (len(labels), len(bounds) - 1))
     random = np.random.default_rng(seed)
     cost = (1 / (classes * np.maximum(np.bincount(labels, minlength=classes), 1)))[labels][:, None].astype(np.float32)

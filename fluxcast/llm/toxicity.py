@@ -13,7 +13,7 @@ from fluxcast.llm.subwords import Classifier, train
 from fluxcast.llm.tables import read
 
 #: Labelled documents that a classifier is fitted on, at most; chosen by a hash of their id.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 #: Score from which on a text counts as toxic.
 THRESHOLD = 0.7
 
