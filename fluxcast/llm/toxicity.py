@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +23,23 @@ THRESHOLD = 0.7
 def fit_labels(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_TEXTS) -> Classifier:
     """A classifier for the 0/1 column ``label``, fitted on at most ``most`` labelled documents.
 
+    One task fits the sample, whose size is bounded, so the driver only receives the weights.
     Labels that are null or whose document is missing are passed over; of contradicting labels
     the larger counts, and of documents with the same id the smallest text.
     """
     chosen = (labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").toArrow())
-    texts = rows["text"].combine_chunks()
-    return train(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, rows["label"].to_numpy().astype(np.int64), 2)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+    def fit(batches):
+        table = pa.Table.from_batches(batches, pa.schema([("label", pa.int32()), ("text", pa.string())])).combine_chunks()
+        texts = pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string())
+        model = train(texts, table["label"].to_numpy().astype(np.int64), 2)
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    sample = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("label", "text")
+    fitted = sample.mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train(pa.array([], pa.string()), np.zeros(0, np.int64), 2)
 
 
 def held_out(doc_id="doc_id"):
