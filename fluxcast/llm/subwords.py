@@ -64,7 +64,7 @@ def words_and_grams(column: pa.Array):
     inside[bounds[:-1]] = inside[bounds[1:] - 1] = False
     shift = np.repeat(starts[first] - bounds[:-1] - 1, lengths)
     letters[inside] = data[np.flatnonzero(inside) + shift]
-    codes, word = _BYTE[letters], np.repeat(np.arange(len(first)), lengths + 2)
+    codes, word = _BYTE[letters], np.repeat(np.arange(len(first), dtype=np.int32), lengths + 2)
     buckets, owners = [], []
     for size in GRAM_SIZES:
         if len(codes) >= size:
@@ -76,9 +76,10 @@ def words_and_grams(column: pa.Array):
             owners.append(word[whole])
     if not buckets:
         return number, word_offsets, np.zeros(0, np.int32), np.zeros(len(first) + 1, np.int64)
+    del codes, word, sums, whole, letters, inside, shift
     owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return number, word_offsets, np.concatenate(buckets)[order], np.searchsorted(owner[order], np.arange(len(first) + 1))
+    ends = np.cumsum(np.bincount(owner, minlength=len(first)))
+    return number, word_offsets, np.concatenate(buckets)[np.argsort(owner, kind="stable")], np.concatenate([[0], ends])
 
 
 def _means(values: np.ndarray, bounds: np.ndarray, neutral: int = 0) -> np.ndarray:
