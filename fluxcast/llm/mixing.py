@@ -77,18 +77,20 @@ def fit_rates(members: DataFrame, shares: tuple[float, ...], most: float = 1.0,
     return weights
 
 
-def mix(docs: DataFrame, classifier: Classifier, shares: tuple[float, ...], most: float = 1.0) -> DataFrame:
-    """``docs`` with ``tokens``, ``chances``, ``rate`` and ``copies``.
+def mix(docs: DataFrame, classifier: Classifier, shares: tuple[float, ...], most: float = 1.0,
+        without: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with ``tokens``, ``chances``, ``rate`` and ``copies``, but not the columns ``without``.
 
     ``copies`` is how often the mixture takes the document: its rate, rounded up or down by a hash
     of id and text, so that a rerun decides alike.  With ``most`` = 1 no document is repeated.  A null
     or blank text has no tokens and the chances of the classifier's shares.  If a domain has no
     tokens at all, every rate is 1.  Columns of these names are replaced.
     """
-    members = memberships(docs, classifier)
-    weights = fit_rates(members.select("chances", "tokens"), shares, most)
     draw = F.expr("pmod(xxhash64(doc_id, text), 1000003) / 1000003D")
-    return members.withColumn("rate", _rate(weights, most)).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    members = store(memberships(docs, classifier).withColumn("mixture_draw", draw).drop(*without), "memberships")
+    weights = fit_rates(members.select("chances", "tokens"), shares, most)
+    return (members.withColumn("rate", _rate(weights, most))
+            .withColumn("copies", F.floor(F.col("rate") + F.col("mixture_draw")).cast("int")).drop("mixture_draw"))
 
 
 def take_mixture(docs: DataFrame, classifier: Classifier, shares: tuple[float, ...] = QUALITY_WEIGHTS) -> DataFrame:
@@ -100,4 +102,4 @@ def quality_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and copies of every document in a mixture of good and poor text."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     classifier = fit_labels(docs, read(spark, folder, "labels"), "quality")
-    return mix(docs, classifier, QUALITY_WEIGHTS).drop("text")
+    return mix(docs, classifier, QUALITY_WEIGHTS, without=("text",))
