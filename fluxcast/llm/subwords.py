@@ -24,26 +24,28 @@ _OPEN, _CLOSE = 0xFE, 0xFF
 
 
 class Sums:
-    """A sparse matrix of row means: row ``r`` averages the columns listed for it."""
+    """A sparse matrix of row means: each row averages the columns listed for it, row after row.
 
-    def __init__(self, row: np.ndarray, column: np.ndarray, weight: np.ndarray, shape: tuple[int, int]):
-        self.shape = shape
-        self.forward = self._sorted(row, column, weight)
-        self.backward = self._sorted(column, row, weight)
+    ``lengths`` is the number of entries of every row.  The entries are held once, for both ways.
+    """
 
-    @staticmethod
-    def _sorted(to, source, weight):
-        order = np.argsort(to, kind="stable")
-        to = to[order]
-        starts = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else to
-        return to[starts], starts, source[order].astype(np.int32), weight[order].astype(np.float32)
+    def __init__(self, lengths: np.ndarray, column: np.ndarray, weight: np.ndarray, columns: int):
+        self.lengths, self.columns = lengths, columns
+        self.column, self.weight = column.astype(np.int32, copy=False), weight.astype(np.float32, copy=False)
+        self.filled = np.flatnonzero(lengths)
+        self.starts = (np.cumsum(lengths) - lengths)[self.filled]
 
     def apply(self, values: np.ndarray, back: bool = False) -> np.ndarray:
-        rows, starts, source, weight = self.backward if back else self.forward
-        out = np.zeros((self.shape[1 if back else 0], values.shape[1]), dtype=np.float32)
-        if len(rows):
-            for k in range(values.shape[1]):
-                out[rows, k] = np.add.reduceat(values[source, k] * weight, starts)
+        out = np.zeros((self.columns if back else len(self.lengths), values.shape[1]), dtype=np.float32)
+        for k in range(values.shape[1] if len(self.filled) else 0):
+            if back:
+                spread = np.repeat(values[:, k], self.lengths)
+                spread *= self.weight
+                out[:, k] = np.bincount(self.column, weights=spread, minlength=self.columns)
+            else:
+                taken = values[:, k][self.column]
+                taken *= self.weight
+                out[self.filled, k] = np.add.reduceat(taken, self.starts)
         return out
 
 
@@ -65,21 +67,20 @@ def words_and_grams(column: pa.Array):
     shift = np.repeat(starts[first] - bounds[:-1] - 1, lengths)
     letters[inside] = data[np.flatnonzero(inside) + shift]
     codes, word = _BYTE[letters], np.repeat(np.arange(len(first), dtype=np.int32), lengths + 2)
-    buckets, owners = [], []
-    for size in GRAM_SIZES:
+    per_size = [np.maximum(lengths + 3 - size, 0) for size in GRAM_SIZES]
+    gram_bounds = np.concatenate([[0], np.cumsum(np.sum(per_size, axis=0))]).astype(np.int64)
+    buckets, place = np.empty(gram_bounds[-1], dtype=np.int32), gram_bounds[:-1].copy()
+    for size, counts in zip(GRAM_SIZES, per_size):
         if len(codes) >= size:
             sums = np.zeros(len(codes) - size + 1, dtype=np.uint64)
             for k in range(size):
                 sums += codes[k:k + len(sums)] * _PLACES[k]
-            whole = np.flatnonzero(word[:len(sums)] == word[size - 1:])
-            buckets.append((mix(sums[whole] + np.uint64(size)) % np.uint64(BUCKETS)).astype(np.int32))
-            owners.append(word[whole])
-    if not buckets:
-        return number, word_offsets, np.zeros(0, np.int32), np.zeros(len(first) + 1, np.int64)
-    del codes, word, sums, whole, letters, inside, shift
-    owner = np.concatenate(owners)
-    ends = np.cumsum(np.bincount(owner, minlength=len(first)))
-    return number, word_offsets, np.concatenate(buckets)[np.argsort(owner, kind="stable")], np.concatenate([[0], ends])
+            sums = sums[word[:len(sums)] == word[size - 1:]]
+            to = np.repeat(place - np.cumsum(counts) + counts, counts)
+            to += np.arange(len(to))
+            buckets[to] = mix(sums + np.uint64(size)) % np.uint64(BUCKETS)
+            place += counts
+    return number, word_offsets, buckets, gram_bounds
 
 
 def _means(values: np.ndarray, bounds: np.ndarray, neutral: int = 0) -> np.ndarray:
@@ -142,21 +143,24 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int, width: int = 2, ste
 def _fit(texts, labels, classes, width, steps, rare, seed) -> tuple[np.ndarray, np.ndarray]:
     """Class weights per n-gram bucket and bias, for classes of equal weight."""
     number, offsets, grams, bounds = words_and_grams(texts)
-    word = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
     text = np.repeat(np.arange(len(labels)), np.diff(offsets))
     lengths = np.diff(offsets) + NEUTRAL_WORDS
     pairs, times = np.unique(text * len(bounds) + number, return_counts=True)
     text, of_text = pairs // len(bounds), pairs % len(bounds)
-    share = (1 / np.maximum(np.diff(bounds), 1)).astype(np.float32)[word]
-    often = np.bincount(grams, weights=np.bincount(of_text, minlength=len(bounds))[word], minlength=BUCKETS) >= 5
-    often = often[grams]
-    word, grams, share = word[often], grams[often], share[often]
-    known = np.flatnonzero(np.bincount(grams, minlength=BUCKETS))
+    del number, pairs
+    sizes = np.diff(bounds)
+    in_texts = np.bincount(of_text, minlength=len(sizes)).astype(np.float32)
+    often = np.bincount(grams, weights=np.repeat(in_texts, sizes), minlength=BUCKETS) >= 5
+    known = np.flatnonzero(often)
     place = np.zeros(BUCKETS, dtype=np.int32)
     place[known] = np.arange(len(known))
-    words = Sums(word, place[grams], share, (len(bounds) - 1, len(known)))
-    del word, grams, share, often
-    docs = Sums(text, of_text, times / lengths[text], (len(labels), len(bounds) - 1))
+    kept = often[grams]
+    left = np.diff(np.concatenate([np.zeros(1, np.int32), np.cumsum(kept, dtype=np.int32)])[bounds])
+    share = np.repeat((1 / np.maximum(sizes, 1)).astype(np.float32), left)
+    words = Sums(left, place[grams[kept]], share, len(known))
+    del grams, kept, share
+    docs = Sums(np.bincount(text, minlength=len(labels)), of_text, times / lengths[text], len(sizes))
+    del text, of_text, times
     random = np.random.default_rng(seed)
     cost = (1 / (classes * np.maximum(np.bincount(labels, minlength=classes), 1)))[labels][:, None].astype(np.float32)
 
