@@ -2,5 +2,5 @@
 
 from fluxcast.functions.scalars import (
     bucketize, calendar_hour, calendar_weekday, clip, even_edges, hash_rank_key, month_index,
-    month_number, nan_to_null, parse_decimal_text, parse_timestamp,
+    month_number, parse_decimal_text, parse_number, parse_timestamp,
 )

@@ -16,8 +16,12 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 
-# Timestamp layouts found in the sensor exports.
-TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy HH:mm:ss")
+# Plain decimal numbers. A cast alone would also take "Infinity", "12d" and "0x1p3".
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# Timestamp layouts found in the sensor exports: year first with dashes, day first with points.
+YEAR_FIRST = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DAY_FIRST = r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4}) "
 
 # The panel calendar starts in November 2015 (period 0).
 ORIGIN_YEAR, ORIGIN_MONTH = 2015, 11
@@ -27,15 +31,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """NaN becomes null, so that every later aggregate skips it."""
+def parse_number(c: Column | str) -> Column:
+    """Text holding a decimal number, blanks around it aside, to double; anything else is null."""
     c = _col(c)
-    return F.when(~F.isnan(c), c)
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def parse_decimal_text(c: Column | str) -> Column:
     """Text holding a number with a decimal comma or point to double; anything else is null."""
-    return nan_to_null(F.translate(F.trim(_col(c)), ",", ".").try_cast("double"))
+    return parse_number(F.translate(_col(c), ",", "."))
 
 
 def month_number(c: Column | str) -> Column:
@@ -52,11 +56,13 @@ def month_index(year: Column | str, month: Column | str,
     return ((_col(year) - origin[0]) * 12 + _col(month) - origin[1]).cast("int")
 
 
-def parse_timestamp(c: Column | str, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
-    """Zone-less wall-clock text to ``timestamp_ntz``, trying each layout in turn."""
-    c = _col(c)
-    parsed = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+def parse_timestamp(c: Column | str) -> Column:
+    """Wall-clock text in either export layout to ``timestamp_ntz``; anything else is null.
+
+    No time zone takes part, so hours that the session's zone skips or repeats stay as written.
+    """
+    text = F.regexp_replace(_col(c), DAY_FIRST, "$3-$2-$1 ")
+    return F.when(text.rlike(YEAR_FIRST), text.try_cast("timestamp_ntz"))
 
 
 def calendar_hour(ts: Column | str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxcast.functions.scalars import calendar_hour, calendar_weekday, clip, nan_to_null, parse_timestamp
+from fluxcast.functions.scalars import calendar_hour, calendar_weekday, clip, parse_number, parse_timestamp
 from fluxcast.operators.ordering import ordered_prefix
 from fluxcast.sources.tables import SENSORS
 
@@ -31,12 +31,6 @@ def _cmp(c: Column, op: str, bound: float) -> Column:
     return {">": c > bound, "<": c < bound, ">=": c >= bound, "<=": c <= bound}[op]
 
 
-def parse_power(c: Column | str) -> Column:
-    """Power text to double: trimmed text that is a number, else null."""
-    c = F.col(c) if isinstance(c, str) else c
-    return nan_to_null(F.trim(c).try_cast("double"))
-
-
 def dedupe(df: DataFrame, id_col: str) -> DataFrame:
     """Exact copies once. Copies share their id, so deduplicating on the id shuffles one column."""
     return df.dropDuplicates([id_col])
@@ -46,7 +40,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     """Raw labelled readings with ``ts`` and numeric ``power`` parsed (raw text kept as power_text)."""
     return raw.select(
         "reading_id", "plant_id", parse_timestamp("recorded_at").alias("ts"), *SENSORS,
-        F.col("power").alias("power_text"), parse_power("power").alias("power"))
+        F.col("power").alias("power_text"), parse_number("power").alias("power"))
 
 
 def _rule_failures(typed: DataFrame) -> list[tuple[str, Column]]:

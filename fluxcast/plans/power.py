@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key, share_of
+from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key, parse_number, parse_timestamp, share_of
 from fluxcast.operators import encoding, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, residual_report as _residual_report
 from fluxcast.operators.ordering import ordered_prefix
@@ -112,14 +112,13 @@ def count_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
 def find_unparseable_power(spark: SparkSession, folder: str) -> DataFrame:
     """Raw power texts that are present but not numbers: rows and plants per text."""
     raw, _ = load_sensors(spark, folder)
-    bad = raw.where(F.col("power").isNotNull() & sensors.parse_power("power").isNull())
+    bad = raw.where(F.col("power").isNotNull() & parse_number("power").isNull())
     return bad.groupBy(F.col("power").alias("power_text")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("plant_id").alias("plants"))
 
 
 def missing_value_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive incomplete readings per plant, in both tables."""
-    from fluxcast.functions.scalars import parse_timestamp
     raw, req = load_sensors(spark, folder)
     out = []
     for name, df, id_col, extra in (("plant_sensors", raw, "reading_id", ["power"]),
@@ -157,7 +156,7 @@ def sensor_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def segment_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """r of power with each sensor over all rows, in-bound rows and out-of-bound rows (one pass)."""
     raw, _ = load_sensors(spark, folder)
-    typed = sensors.dedupe(raw, "reading_id").select(*SENSORS, sensors.parse_power("power").alias("power"))
+    typed = sensors.dedupe(raw, "reading_id").select(*SENSORS, parse_number("power").alias("power"))
     bounds = {s: (op, b) for s, op, b in sensors.SENSOR_BOUNDS}
     aggs, entries = [], []
     for s in SENSORS:

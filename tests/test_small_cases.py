@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalars import (bucketize, clip, month_index, month_number, parse_decimal_text,
-                                        share_of)
+                                        parse_number, parse_timestamp, share_of)
 from fluxcast.operators import encoding, panel, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, summarize_folds
 
@@ -25,6 +25,26 @@ def test_decimal_comma_text(spark):
     assert [r[0] for r in df.select(parse_decimal_text("s")).collect()] == [1.5, 2.0, None, None, 14018.111]
 
 
+def test_only_decimal_numbers_parse(spark):
+    texts = ["10500", " -1.5 ", ".5", "2e3", "Infinity", "NaN", "12d", "10500f", "0x1p3", "", "1.2.3", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = [r[0] for r in df.orderBy("i").select(parse_number("s")).collect()]
+    assert got == [10500.0, -1.5, 0.5, 2000.0] + [None] * 8
+
+
+def test_wall_clock_is_kept_in_any_time_zone(spark):
+    """02:30 on 31 March 2024 does not exist in Berlin, but a plant's clock may well show it."""
+    texts = ["2024-03-31 02:30:00", "31.03.2024 02:30:00", "2024-02-30 00:00:00", "31.03.2024", "2024-03-31", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = [r[0] for r in df.orderBy("i").select(parse_timestamp("s").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-03-31 02:30:00"] * 2 + [None] * 4
+
+
 def test_bucketize_edges(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (5.0,), (10.0,), (11.0,), (None,)], "v double")
     assert [r[0] for r in df.select(bucketize("v", [0, 5, 10])).collect()] == [0, 1, 2, 3, 3, None]
