@@ -19,6 +19,8 @@ GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
 #: Every text is averaged with so many words that say nothing, so a few odd words decide little.
 NEUTRAL_WORDS = 30
+#: Matrix entries and distinct words handled at a time; they bound memory and change no result.
+PIECE_ENTRIES, PIECE_WORDS = 1 << 20, 1 << 15
 #: Word ends, as byte values that no UTF-8 text contains.
 _OPEN, _CLOSE = 0xFE, 0xFF
 
@@ -32,54 +34,63 @@ class Sums:
     def __init__(self, lengths: np.ndarray, column: np.ndarray, weight: np.ndarray, columns: int):
         self.lengths, self.columns = lengths, columns
         self.column, self.weight = column.astype(np.int32, copy=False), weight.astype(np.float32, copy=False)
-        self.filled = np.flatnonzero(lengths)
-        self.starts = (np.cumsum(lengths) - lengths)[self.filled]
+        self.bounds = np.concatenate([[0], np.cumsum(lengths)])
+        cuts = np.searchsorted(self.bounds, np.arange(PIECE_ENTRIES, self.bounds[-1], PIECE_ENTRIES))
+        self.cuts = np.unique([0, *cuts, len(lengths)])
 
     def apply(self, values: np.ndarray, back: bool = False) -> np.ndarray:
-        out = np.zeros((self.columns if back else len(self.lengths), values.shape[1]), dtype=np.float32)
-        for k in range(values.shape[1] if len(self.filled) else 0):
-            if back:
-                spread = np.repeat(values[:, k], self.lengths)
-                spread *= self.weight
-                out[:, k] = np.bincount(self.column, weights=spread, minlength=self.columns)
-            else:
-                taken = values[:, k][self.column]
-                taken *= self.weight
-                out[self.filled, k] = np.add.reduceat(taken, self.starts)
-        return out
-
-
-def words_and_grams(column: pa.Array):
-    """Distinct words of a text column with their n-gram buckets, and where they occur.
-
-    Returns the words of all rows in order (as numbers of distinct words), each row's offsets in
-    them, the buckets of all distinct words, and each word's offsets in those.
-    """
-    data, offsets = text_bytes(column)
-    starts, ends, word_offsets = word_bounds(data, offsets)
-    _, first, number = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
-    lengths = (ends - starts)[first]
+        out = np.zeros((self.columns if back else len(self.lengths), values.shape[1]))
+        for low, high in zip(self.cuts[:-1], self.cuts[1:]):
+            start, end = self.bounds[low], self.bounds[high]
+            column, weight, lengths = self.column[start:end], self.weight[start:end], self.lengths[low:high]
+            filled = np.flatnonzero(lengths)
+            for k in range(values.shape[1] if end > start else 0):
+                if back:
+                    out[:, k] += np.bincount(column, np.repeat(values[low:high, k], lengths) * weight, self.columns)
+                else:
+                    out[low + filled, k] = np.add.reduceat(values[:, k][column] * weight, self.bounds[low:high][filled] - start)
+        return out.astype(np.float32)
+
+
+def _gram_buckets(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, gram_bounds: np.ndarray) -> np.ndarray:
+    """The buckets of all n-grams of the words that begin at ``starts``, word after word."""
     bounds = np.concatenate([[0], np.cumsum(lengths + 2)])
     letters = np.empty(bounds[-1], dtype=np.uint8)
     letters[bounds[:-1]], letters[bounds[1:] - 1] = _OPEN, _CLOSE
     inside = np.ones(len(letters), dtype=bool)
     inside[bounds[:-1]] = inside[bounds[1:] - 1] = False
-    shift = np.repeat(starts[first] - bounds[:-1] - 1, lengths)
-    letters[inside] = data[np.flatnonzero(inside) + shift]
-    codes, word = _BYTE[letters], np.repeat(np.arange(len(first), dtype=np.int32), lengths + 2)
-    per_size = [np.maximum(lengths + 3 - size, 0) for size in GRAM_SIZES]
-    gram_bounds = np.concatenate([[0], np.cumsum(np.sum(per_size, axis=0))]).astype(np.int64)
+    letters[inside] = data[np.flatnonzero(inside) + np.repeat(starts - bounds[:-1] - 1, lengths)]
+    codes, word = _BYTE[letters], np.repeat(np.arange(len(starts), dtype=np.int32), lengths + 2)
     buckets, place = np.empty(gram_bounds[-1], dtype=np.int32), gram_bounds[:-1].copy()
-    for size, counts in zip(GRAM_SIZES, per_size):
+    for size in GRAM_SIZES:
+        counts = np.maximum(lengths + 3 - size, 0)
         if len(codes) >= size:
             sums = np.zeros(len(codes) - size + 1, dtype=np.uint64)
             for k in range(size):
                 sums += codes[k:k + len(sums)] * _PLACES[k]
             sums = sums[word[:len(sums)] == word[size - 1:]]
-            to = np.repeat(place - np.cumsum(counts) + counts, counts)
-            to += np.arange(len(to))
+            to = np.repeat(place - np.cumsum(counts) + counts, counts) + np.arange(len(sums))
             buckets[to] = mix(sums + np.uint64(size)) % np.uint64(BUCKETS)
             place += counts
+    return buckets
+
+
+def words_and_grams(column: pa.Array):
+    """Distinct words of a text column with their n-gram buckets, and where they occur.
+
+    Returns the words of all rows in order (as numbers of distinct words), each row's offsets in
+    them, the buckets of all distinct words, and each word's offsets in those.
+    """
+    data, offsets = text_bytes(column)
+    starts, ends, word_offsets = word_bounds(data, offsets)
+    _, first, number = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+    starts, lengths = starts[first], (ends - starts)[first]
+    gram_bounds = np.concatenate([[0], np.cumsum(sum(np.maximum(lengths + 3 - size, 0) for size in GRAM_SIZES))]).astype(np.int64)
+    buckets = np.empty(gram_bounds[-1], dtype=np.int32)
+    for low in range(0, len(first), PIECE_WORDS):
+        part = slice(low, low + PIECE_WORDS)
+        here = gram_bounds[low:low + PIECE_WORDS + 1]
+        buckets[here[0]:here[-1]] = _gram_buckets(data, starts[part], lengths[part], here - here[0])
     return number, word_offsets, buckets, gram_bounds
 
 
@@ -99,7 +110,9 @@ class Classifier:
     def predict(self, column: pa.Array) -> np.ndarray:
         """Class probabilities of each text, from all of its words; a null is an empty text."""
         number, offsets, grams, bounds = words_and_grams(column)
-        per_word = _means(self.buckets[grams], bounds)
+        per_word = np.concatenate([np.zeros((0, self.buckets.shape[1])), *(
+            _means(self.buckets[grams[bounds[k]:bounds[min(k + PIECE_WORDS, len(bounds) - 1)]]], bounds[k:k + PIECE_WORDS + 1] - bounds[k])
+            for k in range(0, len(bounds) - 1, PIECE_WORDS))])
         return softmax(_means(per_word[number], offsets, NEUTRAL_WORDS) + self.bias)
 
 
@@ -150,15 +163,15 @@ def _fit(texts, labels, classes, width, steps, rare, seed) -> tuple[np.ndarray,
     del number, pairs
     sizes = np.diff(bounds)
     in_texts = np.bincount(of_text, minlength=len(sizes)).astype(np.float32)
-    often = np.bincount(grams, weights=np.repeat(in_texts, sizes), minlength=BUCKETS) >= 5
+    once = np.broadcast_to(np.float32(1), len(grams))
+    often = Sums(sizes, grams, once, BUCKETS).apply(in_texts[:, None], back=True)[:, 0] >= 5
     known = np.flatnonzero(often)
     place = np.zeros(BUCKETS, dtype=np.int32)
     place[known] = np.arange(len(known))
-    kept = often[grams]
-    left = np.diff(np.concatenate([np.zeros(1, np.int32), np.cumsum(kept, dtype=np.int32)])[bounds])
-    share = np.repeat((1 / np.maximum(sizes, 1)).astype(np.float32), left)
-    words = Sums(left, place[grams[kept]], share, len(known))
-    del grams, kept, share
+    share = np.repeat((1 / np.maximum(sizes, 1)).astype(np.float32), sizes)
+    share[~often[grams]] = 0
+    words = Sums(sizes, place[grams], share, len(known))
+    del grams, share
     docs = Sums(np.bincount(text, minlength=len(labels)), of_text, times / lengths[text], len(sizes))
     del text, of_text, times
     random = np.random.default_rng(seed)
