@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from fluxcast.plans import demand, forecast, models, power, stacking
+from fluxcast.plans import demand, forecast, models, outlook, power, stacking
 
 JOBS = {
+    "demand_outlook": outlook.demand_outlook,
+    "demand_forecast_horizon_backtest": outlook.demand_forecast_horizon_backtest,
+    "new_customer_backtest": outlook.new_customer_backtest,
+    "lag_best_encodings": outlook.lag_best_encodings,
+    "plant_excess_power": power.plant_excess_power,
     # Customer demand: panel, profiles, splits, encodings.
     "prepare_demand_panel": demand.prepare_demand_panel,
     "demand_persistence_backtest": demand.demand_persistence_backtest,

@@ -9,6 +9,8 @@ from fluxcast.operators import baselines, encoding, profiling
 from fluxcast.operators import panel as P
 from fluxcast.operators.metrics import regression_metrics
 from fluxcast.operators.quantiles import exact_percentiles
+from fluxcast.operators.stats import log_counts
+from fluxcast.session import materialize, work_path
 from fluxcast.sources.tables import read_table
 
 
@@ -23,13 +25,17 @@ def demand_panel(spark: SparkSession, folder: str) -> DataFrame:
     return P.prepare_panel(history, requests)
 
 
-def prepare_demand_panel(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_demand_panel(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Raw history and requests to one monthly panel keyed by (customer_id, period).
 
     Columns: customer_id, period, gas, market_domain, sales, zip_code, requested, in_requests,
-    volume. Write it with ``write_demand_panel``; ``demand_drop_report`` counts unusable rows.
+    volume. The panel is written to ``out_path`` or below the shared work folder and returned as
+    written; unusable history rows are counted in the log.
     """
-    return demand_panel(spark, folder)
+    path = out_path or work_path(spark, "demand_panel")
+    demand_panel(spark, folder).write.parquet(path)
+    log_counts("history rows dropped", demand_drop_report(spark, folder))
+    return spark.read.parquet(path)
 
 
 def demand_drop_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +44,6 @@ def demand_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     return P.history_drop_report(history)
 
 
-def write_demand_panel(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Build the panel, write it as Parquet partitioned by period and return the written table."""
-    demand_panel(spark, folder).write.mode("errorifexists").partitionBy("period").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
 def demand_persistence_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of "same as k months earlier" (k = 1, 2) per market and overall on labelled rows.
 
@@ -327,17 +327,18 @@ LABEL_COLUMNS = ["gas", "market_domain"]
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Integer codes of gas and market values in code-point order, from labelled rows."""
-    lab = P.labelled(demand_panel(spark, folder))
-    return encoding.label_vocabulary(lab, LABEL_COLUMNS).select("column_name", "value", "code")
+    """Integer codes of gas and market values in code-point order, from labelled rows.
 
+    Request values that the vocabulary lacks are reported in the log with their row counts.
+    """
+    vocabulary = materialize(encoding.label_vocabulary(P.labelled(demand_panel(spark, folder)), LABEL_COLUMNS))
+    log_counts("request values without a code", unseen_request_labels(spark, folder, vocabulary))
+    return vocabulary.select("column_name", "value", "code")
 
-def unseen_request_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Request values of gas and market that the labelled vocabulary lacks, with row counts."""
-    lab = P.labelled(demand_panel(spark, folder))
-    _, requests = load_demand(spark, folder)
-    vocab = encoding.label_vocabulary(lab, LABEL_COLUMNS)
-    return encoding.unseen_values(requests, vocab, LABEL_COLUMNS)
+
+def unseen_request_labels(spark: SparkSession, folder: str, vocabulary: DataFrame) -> DataFrame:
+    """Request values of gas and market that a vocabulary lacks, with row counts."""
+    return encoding.unseen_values(load_demand(spark, folder)[1], vocabulary, LABEL_COLUMNS)
 
 
 def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +355,6 @@ def write_predictions(spark: SparkSession, folder: str, out_path: str | None = N
     One CSV with header ``predictions``, one row per request in ascending request_id; the rows
     returned are the file's rows numbered from 0, and the mean prediction is logged.
     """
-    from fluxcast.session import work_path
     from fluxcast.sources.files import write_predictions as export
     from fluxcast.operators.stats import scalars
     _, requests = load_demand(spark, folder)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key, parse_number, parse_timestamp, share_of
-from fluxcast.operators import encoding, profiling, sensors
+from fluxcast.operators import encoding, linear, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, residual_report as _residual_report
 from fluxcast.operators.ordering import ordered_prefix
-from fluxcast.operators.stats import scalars
-from fluxcast.session import materialize
+from fluxcast.operators.stats import log_counts, scalars
+from fluxcast.session import materialize, work_path
 from fluxcast.sources.tables import SENSORS, read_table
 
 # Evenly spaced power edges used to stratify splits and bin residuals: 10 edges, 10110..11340.
@@ -33,13 +33,18 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.clean(load_sensors(spark, folder)[0])
 
 
-def clean_sensors(spark: SparkSession, folder: str) -> DataFrame:
+def clean_sensors(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Clean training readings: parsed time and power, complete and in-bound sensors, hour, dow.
 
-    ``sensor_clean_report`` counts the readings dropped per rule and ``quarantined_power`` lists
-    readings whose power text is not a number; ``write_clean_sensors`` writes the table.
+    The table is written to ``out_path`` or below the shared work folder and returned as written.
+    Readings whose power text is not a number go to ``<path>_quarantine`` with the reason; the
+    readings dropped per rule are logged.
     """
-    return clean_readings(spark, folder).select(*sensors.CLEAN_COLUMNS)
+    path = out_path or work_path(spark, "clean_sensors")
+    clean_readings(spark, folder).select(*sensors.CLEAN_COLUMNS).write.parquet(path)
+    quarantined_power(spark, folder).write.parquet(path + "_quarantine")
+    log_counts("readings dropped", sensor_clean_report(spark, folder))
+    return spark.read.parquet(path)
 
 
 def sensor_clean_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,26 +57,18 @@ def quarantined_power(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.quarantine(load_sensors(spark, folder)[0])
 
 
-def write_clean_sensors(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the clean training table (partitioned by plant) and its quarantine; return the table."""
-    clean_sensors(spark, folder).write.mode("errorifexists").partitionBy("plant_id").parquet(out_path)
-    quarantined_power(spark, folder).write.mode("errorifexists").parquet(out_path + "_quarantine")
-    return spark.read.parquet(out_path)
-
-
 def prepared_requests(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.prepare_requests(load_sensors(spark, folder)[1])
 
 
-def prepare_sensor_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Scoring readings with parsed time, hour, weekday and liquid nitrogen clamped to [0, 1.5]."""
-    return prepared_requests(spark, folder).select(*sensors.REQUEST_COLUMNS)
-
+def prepare_sensor_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Scoring readings with parsed time, hour, weekday and liquid nitrogen clamped to [0, 1.5].
 
-def write_sensor_requests(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the prepared scoring table and return it."""
-    prepare_sensor_requests(spark, folder).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    The table is written to ``out_path`` or below the shared work folder and returned as written.
+    """
+    path = out_path or work_path(spark, "sensor_requests")
+    prepared_requests(spark, folder).select(*sensors.REQUEST_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def positioned_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,15 +80,33 @@ def sensor_row_index(spark: SparkSession, folder: str) -> DataFrame:
     return positioned_clean(spark, folder).select("reading_id", "plant_id", "position")
 
 
+def drop_segment_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings minus those whose power is implausible for their position in the series."""
+    return sensors.drop_segment_outliers(positioned_clean(spark, folder)).select(*sensors.CLEAN_COLUMNS)
+
+
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings without the position-range power outliers: the training rows of the models."""
-    rows = sensors.drop_segment_outliers(positioned_clean(spark, folder)).select(*sensors.CLEAN_COLUMNS)
-    return materialize(rows)
+    """The training rows of the models, computed once for all that read them."""
+    return materialize(drop_segment_outliers(spark, folder))
 
 
-def drop_segment_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings minus those whose power is implausible for their position in the series."""
-    return training_rows(spark, folder)
+def plant_excess_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean power per plant and day against what the five sensors explain by least squares over all plants.
+
+    Sensors are centred and scaled before the fit, which keeps its sums precise and changes no fitted value.
+    """
+    rows = clean_readings(spark, folder)
+    moments = rows.agg(*(f(c).alias(f"{n}_{c}") for c in SENSORS for n, f in (("m", F.avg), ("s", F.stddev_pop)))).first()
+    if moments[0] is None:
+        scaled = {c: F.col(c) for c in SENSORS}
+    else:
+        scaled = {c: (F.col(c) - moments[f"m_{c}"]) / (moments[f"s_{c}"] or 1.0) for c in SENSORS}
+    rows = rows.select("plant_id", F.to_date("ts").alias("day"), "power", *(x.alias(c) for c, x in scaled.items()))
+    grams = linear.gram(rows, SENSORS, "power")
+    expected = linear.predict_expr(linear.solve_least_squares(linear.total(grams)), SENSORS) if moments[0] is not None else F.col("power")
+    return rows.groupBy("plant_id", "day").agg(
+        F.count("*").alias("readings"), F.avg("power").alias("mean_power"), F.avg(expected).alias("expected_power")
+    ).withColumn("ratio", F.col("mean_power") / F.col("expected_power"))
 
 
 def count_bound_violations(spark: SparkSession, folder: str) -> DataFrame:

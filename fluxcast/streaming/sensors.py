@@ -3,8 +3,8 @@
 Readings arrive as Parquet files in a folder. Each reading is typed and filtered by the same
 row rules as the batch cleaning, then deduplicated on reading_id with streaming state, so a copy
 arriving in a later micro-batch adds nothing. There is no watermark: a reading is kept however
-late its timestamp is, which means the state keeps every clean reading_id; with the RocksDB state
-store provider that state lives on local disk and in the checkpoint, not in executor memory.
+late its timestamp is, which means the state keeps every clean reading_id.  The RocksDB state store
+keeps it on disk and in the checkpoint, not in executor memory.
 
 Both outputs use the file sink, whose metadata log makes each micro-batch commit exactly once:
 after a stop, restarting from the same checkpoint folders neither loses nor repeats a reading.
@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fluxcast.operators import sensors
 from fluxcast.sources.tables import PLANT_SENSORS
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw labelled readings as a stream from the Parquet files under ``source``.
@@ -60,6 +62,7 @@ def start_clean_sensors(spark: SparkSession, source: str, out: str, checkpoint:
     With ``available_now`` the queries process what has arrived and stop; otherwise they run
     until stopped. Restarting with the same folders resumes where the last commit ended.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     raw = readings_stream(spark, source, max_files_per_trigger)
     queries = []
     for name, df, path in (("clean", clean_stream(raw), out),
