@@ -34,9 +34,6 @@ from fluxcast.session import materialize
 DEPTH = 3
 INNER = (1 << DEPTH) - 1
 CELL_SCHEMA = "cell long, w double, s double, q double, n double, lo double, hi double"
-# Partitions x cells up to which the driver adds the partitions' cells itself; beyond it a grouped
-# aggregate adds them on the executors, so the driver never receives more than this many rows.
-DIRECT_CELLS = 2_000_000
 
 
 @dataclass
@@ -77,7 +74,7 @@ def _apply_updates(logw: np.ndarray, bins: np.ndarray, y: np.ndarray, fold: np.n
 
 def _histograms(state: DataFrame, features: Sequence[str], folds: Sequence[int], thresholds,
                 n_bins: int, pending, partial: dict, active: Sequence[int], shift: np.ndarray,
-                level: int, partitions: int) -> dict:
+                level: int) -> dict:
     """Cell sums of one tree level for every active model, as dense arrays (A, nodes, F, bins)."""
     feats, k, nodes = list(features), len(folds), 1 << level
     lw_cols = [f"__lw{m}" for m in range(k)]
@@ -118,16 +115,10 @@ def _histograms(state: DataFrame, features: Sequence[str], folds: Sequence[int],
             yield pd.DataFrame({"cell": hit, "w": acc[0][hit], "s": acc[1][hit], "q": acc[2][hit],
                                 "n": acc[3][hit], "lo": acc[4][hit], "hi": acc[5][hit]})
 
-    cells = state.mapInPandas(run, CELL_SCHEMA)
-    if partitions * size <= DIRECT_CELLS:
-        parts = cells.toPandas()
-        rows = parts.groupby("cell", as_index=False).agg(
-            {"w": "sum", "s": "sum", "q": "sum", "n": "sum", "lo": "min", "hi": "max"})
-    else:
-        rows = (cells.groupBy("cell")
-                .agg(F.sum("w").alias("w"), F.sum("s").alias("s"), F.sum("q").alias("q"),
-                     F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-                .toPandas())
+    rows = (state.mapInPandas(run, CELL_SCHEMA).groupBy("cell")
+            .agg(F.sum("w").alias("w"), F.sum("s").alias("s"), F.sum("q").alias("q"),
+                 F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            .toPandas())
     shape = (len(active), nodes, len(feats), n_bins)
     out = {c: np.zeros(size) for c in ("w", "s", "q", "n")}
     out["lo"], out["hi"] = np.full(size, np.inf), np.full(size, -np.inf)
@@ -191,7 +182,6 @@ def fit_fold_models(df: DataFrame, features: Sequence[str], label: str, fold_col
     state = df.select(*feats, (F.col(label) - y_mean).alias("__y"), F.col(fold_col).cast("int").alias("__fold"),
                       *[F.lit(0.0).alias(f"__lw{m}") for m in range(k)])
     lw_cols = [f"__lw{m}" for m in range(k)]
-    partitions = state.rdd.getNumPartitions()
     models = {m: [] for m in range(k)}
     active, shift, pending = list(range(k)), np.zeros(k), []
     for t in range(rounds):
@@ -200,8 +190,7 @@ def fit_fold_models(df: DataFrame, features: Sequence[str], label: str, fold_col
         partial = {m: Tree(np.full(INNER, -1), np.zeros(INNER, dtype=np.int64), np.zeros(INNER + 1))
                    for m in active}
         for level in range(DEPTH):
-            h = _histograms(state, feats, folds, thresholds, width, pending, partial, active, shift,
-                            level, partitions)
+            h = _histograms(state, feats, folds, thresholds, width, pending, partial, active, shift, level)
             if level == 0:
                 # Later passes scale each model's weights to a total near 1.
                 shift[active] += np.log(np.maximum(h["w"][:, 0, 0, :].sum(axis=-1), 1e-300))
@@ -233,7 +222,7 @@ def fit_fold_models(df: DataFrame, features: Sequence[str], label: str, fold_col
         active = still
         if pending and ((t + 1) % checkpoint_every == 0):
             state = materialize(_updated(state, feats, lw_cols, folds, thresholds, pending))
-            partitions, pending = state.rdd.getNumPartitions(), []
+            pending = []
     return {folds[m]: models[m] for m in range(k)}, y_mean, thresholds
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from fluxcast.functions.scalars import clip
 from fluxcast.operators import linear, selection
-from fluxcast.operators import models as M
 from fluxcast.operators.metrics import metric_columns
 from fluxcast.plans import power
 from fluxcast.plans.power import FEATURES
@@ -146,17 +145,6 @@ def eliminate_features_power(spark: SparkSession, folder: str) -> DataFrame:
 # --- Tree ensembles, out-of-fold predictions and stacking ---------------------------------------
 
 
-# Base models of the stack: name -> estimator factory.
-BASE_MODELS = {
-    "linear": M.linear_regression,
-    "tree": M.decision_tree,
-    "forest": M.random_forest,
-    "bagged": M.bagged_trees,
-    "randomized": M.randomized_trees,
-    "boosted": M.boosted_trees,
-}
-
-
 def _stored_oof(spark: SparkSession, folder: str, model: str) -> DataFrame:
     """(reading_id, fold, prediction) of one base model, from the resumable meta-feature store."""
     from fluxcast.plans.stacking import meta_features
@@ -165,12 +153,6 @@ def _stored_oof(spark: SparkSession, folder: str, model: str) -> DataFrame:
         F.col("id").alias("reading_id"), "fold", "prediction")
 
 
-def _oof(spark: SparkSession, folder: str, make, score: bool = False):
-    table = training_table(spark, folder)
-    sc = power.standardized(spark, folder)[1] if score else None
-    return selection.out_of_fold(make, table, FEATURES, "power", "reading_id", "fold", sc, "request_id")
-
-
 def decision_tree_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold power forecast of one regression tree (depth 5, at least 50 rows per leaf)."""
     return _stored_oof(spark, folder, "tree")
@@ -214,26 +196,19 @@ def adaboost_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_oof(spark, folder, "adaboost")
 
 
-CV_MODELS = {"linear": M.linear_regression, "tree": M.decision_tree,
-             "forest": lambda: M.random_forest(trees=100), "boosted": M.boosted_trees}
-
-
-def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_models(spark: SparkSession, folder: str, trees=("tree", "forest", "boosted")) -> DataFrame:
     """(model, fold, rows, mse) of five-fold cross-validation for each named model.
 
-    'linear' is scored exactly from per-fold Gram statistics; the tree models are MLlib fits.
+    'linear' is scored exactly from per-fold Gram statistics; the tree models by the out-of-fold
+    predictions that their own jobs store.
     """
-    table = training_table(spark, folder).cache()
+    table = training_table(spark, folder)
     lin = [("linear", f, int(n), m) for f, n, m in _fold_scores(
         linear.gram(table, FEATURES, "power", by="fold"), linear.solve_least_squares)]
     out = spark.createDataFrame(lin, "model string, fold int, rows bigint, mse double")
-    for name, make in CV_MODELS.items():
-        if name == "linear":
-            continue
-        oof, _ = selection.out_of_fold(make, table, FEATURES, "power", "reading_id")
-        scores = selection.fold_mse(oof, table, "power", "reading_id").select(
-            F.lit(name).alias("model"), F.col("fold").cast("int"), "rows", "mse")
-        out = out.unionByName(scores)
+    for name in trees:
+        scores = selection.fold_mse(_stored_oof(spark, folder, name), table, "power", "reading_id")
+        out = out.unionByName(scores.select(F.lit(name).alias("model"), F.col("fold").cast("int"), "rows", "mse"))
     return out
 
 
