@@ -2,7 +2,8 @@
 
 Every element gets its characters per tag, lowered where they stand in links.  The element whose
 children have the largest sum of densities is the heart of the page.  The smallest density on its
-way up to the body is the threshold that elements beside this way need to be text as well.
+way up to the body is the threshold that elements beside this way need to be text as well.  Inside
+an article or main element every part stays that is not mostly links, however short it is.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments that say what they
 are, by tag, role, class or id, are taken out first.
 """
@@ -125,15 +126,17 @@ class Page:
             node = parents[node]
             way.add(node)
         least = min(density[k] for k in way)
-        kept = [False] * count
+        kept, article = [False] * count, [False] * count
         for k in range(count):
             parent = parents[k]
+            article[k] = k > 0 and article[parent] or tags[k] in ("article", "main")
             if k == heart or k and kept[parent] and parent not in way - {heart}:
                 kept[k] = True
             elif k in way:
                 kept[k] = True
             elif kept[parent]:
-                kept[k] = density[k] >= least or tags[k] in INLINE or tags[k] in TEXT_TAGS and 2 * link_chars[k] < chars[k]
+                text = article[parent] or tags[k] in TEXT_TAGS
+                kept[k] = density[k] >= least or tags[k] in INLINE or text and 2 * link_chars[k] <= chars[k]
         blocks: dict[int, list[str]] = {}
         for node, block, text in self.texts:
             if kept[node] and not dropped[node]:

@@ -154,6 +154,16 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.extract(page) == f"Title & more\n{('word ' * 60).strip()}\nOne two"
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_keeps_all_parts_of_an_article(tag):
+    # A made-up page; its article has parts of very unequal length.
+    parts = [["lead " * 12], ["long " * 100] * 8, ["short " * 50] * 3]
+    inside = "".join(f"<{kind}>{''.join(f'<p>{p}</p>' for p in part)}</{kind}>" for kind, part in zip(("div", "section", "section"), parts))
+    links = "<div>" + "<a href='/more'>Another story</a> " * 9 + "</div>"
+    page = f"<html><body><div><a href='/'>Site</a></div><{tag}>{inside}{links}</{tag}><div>tiny</div></body></html>"
+    assert main_text.extract(page).split("\n") == [p.strip() for part in parts for p in part]
+
+
 def test_classifier_knows_misspellings_of_held_out_texts():
     # Made-up insults, spelt differently in the texts that are held out.
     def sample(seeds, insult):
