@@ -5,7 +5,8 @@ children have the largest sum of densities is the heart of the page.  The smalle
 way up to the body is the threshold that elements beside this way need to be text as well.  Inside
 an article or main element every part stays that is not mostly links, however short it is.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments that say what they
-are, by tag, role, class or id, are taken out first.
+are, by tag, role, class or id, are taken out first.  A class or id alone takes out neither a main
+element, nor the leading article, nor what holds the title.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ class Page:
     """The elements of a page, parents before children, and its pieces of text in order."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.marked = ["#page"], [-1], [False]
+        self.tags, self.parents, self.barred, self.names = ["#page"], [-1], [False], [frozenset()]
         self.texts: list[tuple[int, int, str]] = []
         open_elements, block, at, last = [0], 0, 0, source.rfind(">") + 1
         while match := _MARKUP.search(source, at, last):
@@ -85,16 +86,16 @@ class Page:
                     break
             self.tags.append(tag)
             self.parents.append(open_elements[-1])
-            self.marked.append(tag in BOILERPLATE_TAGS or bool(rest.strip()) and self._says_boilerplate(rest))
+            self.barred.append(tag in BOILERPLATE_TAGS or _HIDDEN.search(rest) is not None)
+            self.names.append(self._boilerplate_names(rest))
             if tag not in VOID and not rest.endswith("/"):
                 open_elements.append(len(self.tags) - 1)
         if at < len(source):
             self.texts.append((open_elements[-1], block, source[at:]))
 
     @staticmethod
-    def _says_boilerplate(rest: str) -> bool:
-        names = (w.lower() for m in _NAMED.finditer(rest) for w in _WORD.findall(m[2] or m[3] or m[4] or ""))
-        return not BOILERPLATE_NAMES.isdisjoint(names) or _HIDDEN.search(rest) is not None
+    def _boilerplate_names(rest: str) -> frozenset[str]:
+        return BOILERPLATE_NAMES.intersection(w.lower() for m in _NAMED.finditer(rest) for w in _WORD.findall(m[2] or m[3] or m[4] or ""))
 
     def main_text(self) -> str:
         """The blocks of the article, one per line."""
@@ -147,7 +148,9 @@ class Page:
     def _boilerplate(self, own: list[int]) -> list[bool]:
         """Elements inside boilerplate.  What holds the article or its heading is none, whatever its name."""
         tags, parents, count = self.tags, self.parents, len(self.tags)
-        holds = [tags[k] in ("article", "main") and not self.marked[k] for k in range(count)]
+        marked = [barred or bool(names) for barred, names in zip(self.barred, self.names)]
+        spared = self._spared(own)
+        holds = [k in spared or tags[k] in ("article", "main") and not marked[k] for k in range(count)]
         for k in range(count - 1, 0, -1):
             if holds[k]:
                 holds[parents[k]] = True
@@ -155,13 +158,45 @@ class Page:
         for k in range(1, count):
             article[k] = article[parents[k]] or tags[k] in ("article", "main")
             heading = tags[k] == "header" and article[parents[k]]
-            dropped[k] = dropped[parents[k]] or self.marked[k] and not holds[k] and not heading and tags[k] not in ("body", "html")
+            dropped[k] = dropped[parents[k]] or marked[k] and not holds[k] and not heading and tags[k] not in ("body", "html")
         if sum(own) and not any(n for n, out in zip(own, dropped) if not out):
             wrapped = [tags[k] in ("form", "dialog") for k in range(count)]
             for k in range(1, count):
-                dropped[k] = dropped[parents[k]] or self.marked[k] and not wrapped[k]
+                dropped[k] = dropped[parents[k]] or marked[k] and not wrapped[k]
         return dropped
 
+    def _spared(self, own: list[int]) -> set[int]:
+        """Main elements, articles and titles that stay whatever they or the elements around them are called.
+
+        Of the outermost articles the leading one stays: the first with a title, else the first without
+        such a name, else the first that is longer than all text outside articles.  Those beside it stay
+        if their names say no more than its own does, so reader comments go and further posts stay.
+        """
+        tags, parents, names, count = self.tags, self.parents, self.names, len(self.tags)
+        article, place, nested, barred, named = [0] * count, [0] * count, [False] * count, [False] * count, [False] * count
+        titles: dict[int, int] = {}
+        lengths, outside = [0] * count, 0
+        for k in range(1, count):
+            parent, tag = parents[k], tags[k]
+            article[k] = article[parent] or k * (tag == "article")
+            place[k] = article[k] or place[parent] or k * (tag == "main")
+            nested[k] = nested[parent] or tag == "article" and article[k] != k
+            barred[k] = barred[parent] or self.barred[k] and tag != "form" and not (tag == "header" and place[parent])
+            named[k] = tag not in ("html", "body", "main") and (named[parent] or bool(names[k]))
+            if tag == "h1" and not barred[k] and not nested[k]:
+                titles.setdefault(place[k], k)
+            if article[k]:
+                lengths[article[k]] += own[k]
+            elif not barred[k] and not named[k]:
+                outside += own[k]
+        if len(titles) > 1:
+            titles.pop(0, None)
+        outer = [k for k in range(1, count) if article[k] == k and not barred[k]]
+        lead = next((k for wanted in (lambda k: k in titles, lambda k: not names[k], lambda k: lengths[k] > outside)
+                     for k in outer if wanted(k)), None)
+        alike = {k for k in outer if lead is not None and (k in titles or names[k] <= names[lead])}
+        return alike | set(titles.values()) | {k for k in range(1, count) if tags[k] == "main" and not barred[k]}
+
     @staticmethod
     def _density(chars: int, link_chars: int, inner: int, links: int, page_links: float) -> float:
         """Characters per tag, on a logarithm whose base grows with the share of links."""

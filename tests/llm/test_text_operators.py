@@ -164,6 +164,28 @@ def test_main_text_keeps_all_parts_of_an_article(tag):
     assert main_text.extract(page).split("\n") == [p.strip() for part in parts for p in part]
 
 
+@pytest.mark.parametrize("content", [
+    "<main class='has-sidebar'>{}</main>",
+    "<article class='post comments-open'>{}</article>",
+    "<div class='with-sidebar'><article class='post comments-open'>{}</article></div>",
+    "<article>{}<article class='comment'><p>Nice!</p></article></article>",
+    "<article class='post comments-open'>{}</article><article class='comment'><p>Nice!</p></article>",
+    "<article class='post comments-open'>{}<div id='comments'><article class='comment-body'><p>Nice!</p></article></div></article>",
+    "<div>{}</div><div id='comments'><article class='comment-body'><p>Nice!</p></article></div>",
+])
+@pytest.mark.parametrize("title", ["", "<div class='entry-header'><h1>Title</h1><div class='share'>Share</div></div>"])
+def test_names_alone_take_out_no_article_and_no_title(content, title):
+    # Made-up pages and reader comments.
+    page = f"<html><body><header><h1>Site</h1></header>{content.format(title + f'<p>{"word " * 60}</p>')}<footer>end</footer></body></html>"
+    assert main_text.extract(page).split("\n") == ["Title"] * bool(title) + [("word " * 60).strip()]
+
+
+def test_posts_of_a_list_stay():
+    # A made-up page.
+    posts = "".join(f"<article class='post comments-open'><p>{word * 50}</p></article>" for word in ("one ", "two ", "six "))
+    assert main_text.extract(f"<body><main>{posts}</main></body>").split() == ["one"] * 50 + ["two"] * 50 + ["six"] * 50
+
+
 def test_classifier_knows_misspellings_of_held_out_texts():
     # Made-up insults, spelt differently in the texts that are held out.
     def sample(seeds, insult):
