@@ -1,17 +1,14 @@
-"""Finding benchmark items inside documents by SimHash windows.
-
-A window about as long as an item slides over every word of every text.  Its SimHash has a bit
-for each of 64 random signs, summed over its words, so windows with mostly the same words differ
-in few bits.  Fingerprints are compared by blocks: two that differ in at most ``RADIUS`` of 64
-bits differ in at most ``RADIUS // 4`` in one of their four blocks of 16 bits, so a table of the
-near values of each block misses none.  What passes is compared exactly, by word n-grams weighted
-with how often they occur.
+"""Finding benchmark items inside documents by shared word n-grams.
+
+A place in a text counts if the window from there on, as long as the item, is similar enough.  Such
+a window can lack only a certain share of the item's n-grams.  So every item is looked up by a few
+more n-grams than that, the ones that the fewest items have: a window without any of them is not
+similar enough, and no place is missed.  All windows around the n-grams found are compared exactly,
+by word n-grams weighted with how often they occur.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,44 +17,19 @@ from pyspark.sql import functions as F
 from fluxcast.llm.shingles import shingles_of, text_blocks, words_of
 from fluxcast.llm.tables import read
 
-RADIUS = 11
-#: Items whose lengths differ by less than this factor share a window length.
-LENGTH_STEP = 1.12
 #: Items searched for in one pass over the documents; a longer benchmark takes more passes.
 ITEMS_AT_ONCE = 20_000
 BLOCK_TEXT = 1 << 19
-
-
-def _signs(words: np.ndarray) -> np.ndarray:
-    """A row of 64 signs for each word hash."""
-    return np.unpackbits(words.view(np.uint8)).reshape(-1, 64).view(np.int8) * np.int8(2) - np.int8(1)
-
-
-class _Windows:
-    """Fingerprints of all windows of any length over rows of signs, from sums over powers of two."""
-
-    def __init__(self, signs: np.ndarray, longest: int):
-        self.size, self.sums = len(signs) - longest, [signs if longest < 128 else signs.astype(np.int16)]
-        while 2 << len(self.sums) - 1 <= longest:
-            half = 1 << len(self.sums) - 1
-            self.sums.append(self.sums[-1][:-half] + self.sums[-1][half:])
-
-    def fingerprints(self, length: int) -> np.ndarray:
-        total, start = None, 0
-        for power in reversed(range(len(self.sums))):
-            if length >> power & 1:
-                part = self.sums[power][start:start + self.size]
-                total = part if total is None else total + part
-                start += 1 << power
-        return np.packbits(total > 0, axis=1).view(np.uint64).ravel()
+#: N-grams of windows compared at a time; it bounds memory and changes no result.
+WINDOW_GRAMS = 1 << 18
 
 
 class Item:
-    """An item's n-grams with their weights, and its number of words."""
+    """An item's n-grams with their weights, and how many of them a similar window shares at least."""
 
-    def __init__(self, number: int, words: np.ndarray, size: int):
-        grams, _ = shingles_of(words, np.array([0, len(words)]), size)
-        self.number, self.length, self.total = number, len(words), len(grams)
+    def __init__(self, number: int, grams: np.ndarray, least: float):
+        self.number, self.total = number, len(grams)
+        self.needed = int(np.ceil(least * len(grams) - 1e-9))
         self.grams, self.weights = np.unique(grams, return_counts=True)
 
     def similarity(self, grams: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -71,71 +43,69 @@ class Item:
         shared = np.minimum(times, self.weights).sum(axis=1)
         return shared / (self.total + np.minimum(counts, self.total) - shared)
 
-
-class LengthClass:
-    """Items of about the same length: fingerprints, and the near values of their blocks."""
-
-    def __init__(self, length: int, items: list[Item], prints: np.ndarray):
-        self.length, self.items, self.prints = length, items, prints
-        flips = [sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)]
-        self.near = np.zeros((4, 1 << 16), dtype=bool)
-        for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
-            self.near[block, (values[:, None] ^ np.array(flips, dtype=np.uint16)).ravel()] = True
-
-    def candidates(self, windows: np.ndarray):
-        """(item, window numbers) for all fingerprints within ``RADIUS``."""
-        blocks = windows.view(np.uint16).reshape(-1, 4)
-        near = self.near[0][blocks[:, 0]]
-        for block in range(1, 4):
-            near |= self.near[block][blocks[:, block]]
-        some = np.flatnonzero(near)
-        left = windows[some]
-        for item, fingerprint in zip(self.items, self.prints):
-            close = some[np.bitwise_count(left ^ fingerprint) <= RADIUS]
-            if len(close):
-                yield item, close
-
-
-def prepare_items(texts: list[str], size: int) -> list[LengthClass]:
-    """The items by window length; blank ones are left out."""
-    words, offsets = words_of(pa.array(texts, pa.string()))
-    classes: dict[int, list[tuple[Item, np.ndarray]]] = {}
-    for number in np.flatnonzero(np.diff(offsets)):
-        own = words[offsets[number]:offsets[number + 1]]
-        length = round(LENGTH_STEP ** round(np.log(len(own)) / np.log(LENGTH_STEP)))
-        classes.setdefault(length, []).append((Item(int(number), own, size), own))
-    out = []
-    for length, items in sorted(classes.items()):
-        prints = [np.packbits(_signs(own[:length]).sum(axis=0, dtype=np.int64) > 0).view(np.uint64)[0] for _, own in items]
-        out.append(LengthClass(length, [item for item, _ in items], np.array(prints, dtype=np.uint64)))
-    return out
-
-
-def find_items(column: pa.Array, classes: list[LengthClass], size: int, least: float):
+    def windows(self, grams: np.ndarray, bounds: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and first n-gram of all windows that hold one of the places ``found`` and enough n-grams of the item."""
+        row = np.searchsorted(bounds, found, side="right") - 1
+        low = np.maximum(bounds[row], found - self.total + 1)
+        low[1:] = np.maximum(low[1:], found[:-1] + 1)
+        sizes = found - low + 1
+        starts = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+        row = np.repeat(row, sizes)
+        first = starts[0]
+        span = grams[first:starts[-1] + self.total]
+        place = np.minimum(np.searchsorted(self.grams, span), len(self.grams) - 1)
+        held = np.concatenate([[0], np.cumsum(self.grams[place] == span)])
+        enough = held[np.minimum(starts + self.total, bounds[row + 1]) - first] - held[starts - first] >= self.needed
+        return row[enough], starts[enough]
+
+
+class Benchmark:
+    """Items, and the n-grams that they are looked up by."""
+
+    def __init__(self, texts: list[str], size: int, least: float):
+        """Blank items are left out."""
+        grams, bounds = shingles_of(*words_of(pa.array(texts, pa.string())), size)
+        self.items = [Item(int(k), grams[bounds[k]:bounds[k + 1]], least) for k in np.flatnonzero(np.diff(bounds))]
+        known, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x.grams for x in self.items)]), return_counts=True)
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for k, item in enumerate(self.items):
+            rarest = np.argsort(holders[np.searchsorted(known, item.grams)], kind="stable")
+            some = np.searchsorted(np.cumsum(item.weights[rarest]), item.total - item.needed + 1) + 1
+            keys.append(item.grams[rarest[:some]])
+            owners.append(np.full(len(keys[-1]), k))
+        key, owner = np.concatenate(keys), np.concatenate(owners)
+        by = np.argsort(key, kind="stable")
+        self.key, self.owner = key[by], owner[by]
+        self.mask = np.uint64((1 << max(16, int(16 * len(key)).bit_length())) - 1)
+        self.marks = np.zeros(int(self.mask) + 1, dtype=bool)
+        self.marks[(key & self.mask).astype(np.int64)] = True
+
+    def candidates(self, grams: np.ndarray):
+        """(item, places of its n-grams in ``grams``) for all items that have some there."""
+        maybe = np.flatnonzero(self.marks[(grams & self.mask).astype(np.int64)])
+        low, high = (np.searchsorted(self.key, grams[maybe], side=side) for side in ("left", "right"))
+        times = high - low
+        place = np.repeat(maybe, times)
+        owner = self.owner[np.arange(len(place)) + np.repeat(low - np.cumsum(times) + times, times)]
+        by = np.argsort(owner, kind="stable")
+        cuts = np.flatnonzero(np.diff(owner[by])) + 1
+        for part in np.split(by, cuts) if len(by) else ():
+            yield self.items[owner[part[0]]], place[part]
+
+
+def find_items(column: pa.Array, benchmark: Benchmark, size: int, least: float):
     """Row, item number, similarity and first word of every item found in a text column, the best place each."""
-    words, offsets = words_of(column)
-    if not classes or not len(words):
-        return []
-    grams, bounds = shingles_of(words, offsets, size)
-    longest = classes[-1].length
-    counts = np.diff(offsets)
-    row = np.repeat(np.arange(len(counts)), counts)
-    signs = np.zeros((len(words) + longest * (len(counts) + 1), 64), dtype=np.int8)
-    place = np.arange(len(words)) + row * longest
-    signs[place] = _signs(words)
-    windows = _Windows(signs, longest)
+    grams, bounds = shingles_of(*words_of(column), size)
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for group in classes:
-        for item, close in group.candidates(windows.fingerprints(group.length)[place]):
-            inside = close - offsets[row[close]]
-            grams_left = np.diff(bounds)[row[close]] - inside
-            close, inside, grams_left = (x[grams_left > 0] for x in (close, inside, grams_left))
-            for start in range(0, len(close), 4096):
-                part = slice(start, start + 4096)
-                alike = item.similarity(grams, bounds[row[close[part]]] + inside[part], np.minimum(grams_left[part], item.total))
-                for k in np.flatnonzero(alike >= least):
-                    key = (int(row[close[part][k]]), item.number)
-                    best[key] = max(best.get(key, (0.0, 0)), (float(alike[k]), -int(inside[part][k])))
+    for item, found in benchmark.candidates(grams):
+        row, starts = item.windows(grams, bounds, found)
+        step = max(1, WINDOW_GRAMS // item.total)
+        for start in range(0, len(starts), step):
+            rows, firsts = row[start:start + step], starts[start:start + step]
+            alike = item.similarity(grams, firsts, np.minimum(bounds[rows + 1] - firsts, item.total))
+            for k in np.flatnonzero(alike >= least):
+                key = (int(rows[k]), item.number)
+                best[key] = max(best.get(key, (0.0, 0)), (float(alike[k]), -int(firsts[k] - bounds[rows[k]])))
     return [(r, number, alike, -first) for (r, number), (alike, first) in sorted(best.items())]
 
 
@@ -153,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: floa
     for part in range(parts):
         rows = benchmark.where(F.expr(f"pmod(xxhash64(item_id, text), {parts}) = {part}")).select("item_id", "text").collect()
         ids = [r["item_id"] for r in rows]
-        shared = spark.sparkContext.broadcast(prepare_items([r["text"] or "" for r in rows], size))
+        shared = spark.sparkContext.broadcast(Benchmark([r["text"] or "" for r in rows], size, least))
 
         def run(batches, ids=ids, shared=shared):
             for batch in text_blocks(batches, "text", BLOCK_TEXT):

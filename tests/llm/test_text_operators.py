@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,33 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert found == {(k, k) for k in range(15)} | {(15, 14)}
 
 
+def test_edited_items_are_found_down_to_the_threshold(spark):
+    def grams(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    def similarity(item, words):
+        windows = (grams(words[k:k + len(item)]) for k in range(len(words) - 4))
+        return max((grams(item) & w).total() / (grams(item) | w).total() for w in windows)
+
+    draw, items, texts, expected = random.Random(8), [], [], set()
+    for k in range(400):
+        item = prose(5000 + k, draw.randint(15, 60)).split()
+        changed = list(item)
+        if k % 2:
+            last = draw.randint(1, len(item) // 7)
+            changed[-last:] = prose(6000 + k, last).split()
+        else:
+            changed[draw.randrange(len(item))] = "changed"
+            changed[draw.randrange(len(item))] = "edited"
+        changed = prose(7000 + k, draw.randint(0, 9)).split() + changed + prose(8000 + k, draw.randint(0, 9)).split()
+        items.append((k, " ".join(item)))
+        texts.append(" ".join(changed))
+        if similarity(item, changed) >= 0.75:
+            expected.add((k, k))
+    found = decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert 100 < len(expected) < 300 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_top_k_equals_brute_force_over_several_shards(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_ROWS", 90)
     monkeypatch.setattr(top_k, "LEAF_ROWS", 16)
