@@ -224,6 +224,10 @@ def test_classifier_knows_misspellings_of_held_out_texts():
     assert ((model.predict(texts)[:, 1] >= 0.5) == labels).mean() > 0.9
 
 
+def test_classifier_learns_from_thousands_of_labels():
+    assert toxicity.TRAINING_TEXTS >= 6_000
+
+
 def test_mixture_meets_its_targets(spark):
     good = subwords.train(pa.array([prose(k, 40) + " fine" * 9 * (k % 2) for k in range(300)]), np.arange(300) % 2, 2)
     docs = documents(spark, [prose(1000 + k, 40) + " fine" * 9 * (k % 3 == 0) for k in range(600)])
