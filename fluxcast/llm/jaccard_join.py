@@ -104,6 +104,14 @@ def _common(n, m, percent: int):
     return F.ceil((n + m) * percent / (100 + percent)) - F.ceil(F.greatest(n, m) * percent / 100) + 1
 
 
+def _fewest(n, low, high, percent: int):
+    """At most ``_common`` of a set of size ``n`` and any of a size from ``low`` to ``high``.
+
+    Up to ``n`` it grows with the other size.  Beyond, it falls, but rounding can lift it by one.
+    """
+    return F.least(_common(n, low, percent), _common(n, high, percent) - (high > F.greatest(n, low)).cast("int"))
+
+
 def shared_beginnings(docs: DataFrame, size: int, percent: int, late: np.ndarray, parts: int) -> DataFrame:
     """``gram``, ``node`` and ``n`` (set size) for n-grams at the beginning of two or more sets."""
     spark = docs.sparkSession
@@ -327,7 +335,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     still = store(still.select("gram", "node", "n", "component", "part", "main", "later"), "open-beginnings")
     x = still.where("component <> main").alias("x")
     y = (still.groupBy("gram", "component", "part", "main").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("later").alias("later"))).alias("y")
-    fewest = F.least(_common(F.col("x.n"), F.col("y.low"), percent), _common(F.col("x.n"), F.col("y.high"), percent))
+    fewest = _fewest(F.col("x.n"), F.col("y.low"), F.col("y.high"), percent)
     fits = ((F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component")))
             & (F.col("y.low") * percent <= F.col("x.n") * 100) & (F.col("x.n") * percent <= F.col("y.high") * 100)

@@ -61,6 +61,33 @@ def test_components_equal_brute_force(spark, texts):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(root))
 
 
+def test_components_of_many_short_families_equal_brute_force(spark):
+    draw, texts, root = random.Random(12), [], []
+    for family in range(1500):
+        core, first, own = prose(20_000 + family, 22).split(), len(texts), []
+        for _ in range(6):
+            start, size = draw.randint(0, 5), draw.randint(12, 20)
+            texts.append(" ".join(core[start:start + size]))
+            own.append(shingles(texts[-1]))
+        names = list(range(first, first + 6))
+        for a in range(6):
+            for b in range(a):
+                if 100 * len(own[a] & own[b]) >= 75 * len(own[a] | own[b]):
+                    low, high = sorted((names[a], names[b]))
+                    names = [low if x == high else x for x in names]
+        root += names
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.link_documents(documents(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == root
+
+
+def test_fewest_shared_ngrams_hold_for_all_sizes_of_a_group(spark):
+    sizes = spark.range(1, 41)
+    rows = (sizes.toDF("n").crossJoin(sizes.toDF("low")).crossJoin(sizes.toDF("high")).crossJoin(sizes.toDF("m"))
+            .where("low <= m and m <= high"))
+    fewest = jaccard_join._fewest(F.col("n"), F.col("low"), F.col("high"), 75)
+    assert rows.where(fewest > jaccard_join._common(F.col("n"), F.col("m"), 75)).count() == 0
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert jaccard_join.link_documents(none).count() == 0
