@@ -27,7 +27,7 @@ def fit_labels(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAIN
     Labels that are null or whose document is missing are passed over; of contradicting labels
     the larger counts, and of documents with the same id the smallest text.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    chosen = (labels.where(F.col(label).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

@@ -255,6 +255,13 @@ def test_classifier_learns_from_thousands_of_labels():
     assert toxicity.TRAINING_TEXTS >= 6_000
 
 
+def test_labels_of_missing_documents_take_no_places(spark):
+    docs = documents(spark, [prose(k, 40) + " bad" * 5 * (k % 2) for k in range(60)])
+    labels = spark.range(900).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    some, own = (toxicity.fit_labels(docs, x, "toxic", 60) for x in (labels, labels.where("doc_id < 60")))
+    assert own.buckets.any() and np.array_equal(some.buckets, own.buckets)
+
+
 def test_mixture_meets_its_targets(spark):
     good = subwords.train(pa.array([prose(k, 40) + " fine" * 9 * (k % 2) for k in range(300)]), np.arange(300) % 2, 2)
     docs = documents(spark, [prose(1000 + k, 40) + " fine" * 9 * (k % 3 == 0) for k in range(600)])
