@@ -16,6 +16,8 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240611))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+#: Letter codes that tell upper from lower case.
+EXACT_LETTERS = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -80,7 +82,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = _BYTE) -> np.ndarray:
     """A 64-bit hash of each word, from differences of one running polynomial sum per block."""
     out = np.empty(len(starts), dtype=np.uint64)
     done = 0
@@ -89,7 +91,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         upto = max(done + 1, int(np.searchsorted(ends, low + BLOCK_BYTES, side="right")))
         block = data[low:ends[upto - 1]]
         total = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[block] * _power_table(_BASE, len(block))[:len(block)], out=total[1:])
+        np.cumsum(letters[block] * _power_table(_BASE, len(block))[:len(block)], out=total[1:])
         begin, end = starts[done:upto] - low, ends[done:upto] - low
         out[done:upto] = (total[end] - total[begin]) * _power_table(_INVERSE, len(block))[begin]
         done = upto
