@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: How layouts call the canonical roles; other names stay as they are.
@@ -32,6 +33,12 @@ def _names(layout: dict) -> list[str]:
     return sorted(name for name, _ in layout["fields"])
 
 
+def _outer(layout: dict) -> set[str]:
+    return {layout["list"]} if "list" in layout else {name for name, _ in layout["fields"]}
+
+
+#: No smaller JSON text is beyond Spark's parser.
+JSON_BYTES = 8 << 20
 KNOWN = sorted({name for layout in LAYOUTS for name in _names(layout)})
 
 
@@ -41,30 +48,51 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.array_join(F.filter(names, lambda x: x.isin(KNOWN)), "."))
 
 
+def typed_fingerprint(record: Column, kind: T.StructType) -> Column:
+    """The same hash for a struct of type ``kind``, whose null fields count as absent."""
+    present = []
+    for field in sorted(kind.fields, key=lambda f: f.name):
+        inner = field.dataType.elementType.names if isinstance(field.dataType, T.ArrayType) else []
+        if field.name in KNOWN:
+            path = ".".join([field.name, *sorted(name for name in inner if name in KNOWN)])
+            present.append(F.when(record[field.name].isNotNull(), path))
+    return F.xxhash64(F.concat_ws(".", *present))
+
+
 def _turn(role: Column, text: Column) -> Column:
     canonical = F.coalesce(*(F.when(role == name, F.lit(to)) for name, to in ROLES.items()), role, F.lit(""))
     return F.struct(canonical.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _mapped(record: Column, layout: dict) -> Column:
+def _mapped(layout: dict, get) -> Column:
+    """The turns of a layout; ``get`` gives a field of the record by name and type."""
     if "list" in layout:
         kind = f"array<struct<`{layout['role']}`: string, `{layout['text']}`: string>>"
-        return F.transform(F.variant_get(record, f"$.{layout['list']}", kind), lambda x: _turn(x[layout["role"]], x[layout["text"]]))
-    return F.array(*(_turn(F.lit(role), F.variant_get(record, f"$.{name}", "string")) for name, role in layout["fields"]))
+        return F.transform(get(layout["list"], kind), lambda x: _turn(x[layout["role"]], x[layout["text"]]))
+    return F.array(*(_turn(F.lit(role), get(name, "string")) for name, role in layout["fields"]))
 
 
 def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
-    """Add ``turns``, an array of ``role`` and ``text``, read from the JSON texts in ``column``.
+    """Add ``turns``, an array of ``role`` and ``text``, read from the chat records in ``column``.
 
-    A null role or text becomes an empty one.  Records that are no JSON or fit no layout get null
-    turns; an empty list of turns stays empty.  A column named ``turns`` is replaced.
+    Records are structs, whose null fields count as absent, or JSON texts.  A null role or text
+    becomes an empty one.  Records that are no JSON or fit no layout get null turns; an empty list
+    of turns stays empty.  Structs may be of any length; a JSON text too large for Spark's parser
+    raises an error, so that none is lost.  A column named ``turns`` is replaced.
     """
-    record = F.col("parsed_record")
+    source, kind = F.col(column), records.schema[column].dataType
+    if isinstance(kind, T.StructType):
+        layouts = [x for x in LAYOUTS if _outer(x) <= set(kind.names)]
+        prints, get = typed_fingerprint(source, kind), lambda name, _: source[name]
+    else:
+        layouts, parsed = LAYOUTS, F.try_parse_json(source)
+        too_large = parsed.isNull() & (F.octet_length(source) > JSON_BYTES)
+        record = F.when(too_large, F.raise_error(F.lit("a chat record is too large for the JSON parser; pass it as a struct")).cast("variant")).otherwise(parsed)
+        prints, get = fingerprint(record), lambda name, kind: F.variant_get(record, f"$.{name}", kind)
     choice = F.lit(None)
-    for layout in reversed(LAYOUTS):
-        choice = F.when(F.col("record_print") == F.xxhash64(F.lit(".".join(_names(layout)))), _mapped(record, layout)).otherwise(choice)
-    return (records.withColumn("parsed_record", F.try_parse_json(column)).withColumn("record_print", fingerprint(record))
-            .withColumn("turns", choice).drop("parsed_record", "record_print"))
+    for layout in reversed(layouts):
+        choice = F.when(prints == F.xxhash64(F.lit(".".join(_names(layout)))), _mapped(layout, get)).otherwise(choice)
+    return records.withColumn("turns", choice)
 
 
 def escape(text: Column) -> Column:

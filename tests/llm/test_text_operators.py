@@ -188,6 +188,42 @@ def test_chat_layouts_and_marks_survive_formatting(spark):
     assert all(r["back"] == r["turns"] for r in rows) and [t["role"] for t in rows[2]["turns"]] == ["user", "assistant"]
 
 
+def test_digests_of_long_conversations_equal_hashlib(spark):
+    # Made-up chat turns, generated on the executors; texts of one conversation repeat one letter.
+    from hashlib import sha256
+    shapes = [(1, 2, 25_000_000), (2, 150, 1_000_000), (3, 3, 5), (4, 0, 0)]
+    turns = F.transform(F.sequence(F.lit(1), F.col("turns")), lambda k: F.struct(
+        F.when(k % 2 == 1, "human").otherwise("gpt").alias("from"), F.repeat(F.lit("x"), F.col("length")).alias("value")))
+    rows = spark.createDataFrame(shapes, "conv_id long, turns int, length int").repartition(4)
+    records = rows.select("conv_id", F.struct(F.when(F.col("turns") > 0, turns).otherwise(F.array().cast(
+        "array<struct<from:string,value:string>>")).alias("conversations"), F.lit(None).cast("string").alias("prompt")).alias("record"))
+    found = {r["conv_id"]: r for r in chat.formatted_digests(records).collect()}
+    for name, count, length in shapes:
+        whole, learnt = sha256(), "x" * length * (count // 2)
+        for k in range(count):
+            whole.update(f"{('user', 'assistant')[k % 2]}\n{'x' * length}\n".encode())
+        row = found[name]
+        assert (row["n_turns"], row["turns_sha256"], row["loss_chars"]) == (count, whole.hexdigest(), len(learnt))
+        assert row["loss_sha256"] == sha256(learnt.encode()).hexdigest()
+
+
+def test_structs_and_json_texts_give_the_same_turns(spark):
+    # Made-up chat records.
+    rows = ["{'prompt': 'a', 'response': 'b'}", "{'system': 's', 'instruction': 'a', 'output': 'b'}", "{'messages': [{'role': 'bot', 'content': 'x'}]}", "{'response': 'b'}"]
+    texts = spark.createDataFrame([(k, r.replace("'", '"')) for k, r in enumerate(rows)], "conv_id long, record string")
+    kind = "prompt string, response string, system string, instruction string, output string, messages array<struct<role:string,content:string>>, extra int"
+    structs = texts.withColumn("record", F.from_json("record", kind))
+    one, other = (chat.canonical_turns(x).orderBy("conv_id").select("turns").collect() for x in (texts, structs))
+    assert one == other and [r["turns"] and len(r["turns"]) for r in one] == [2, 3, 1, None]
+
+
+def test_json_beyond_the_parser_raises_an_error(spark):
+    # A made-up chat record.
+    text = F.concat(F.lit('{"prompt": "'), F.repeat(F.lit("x"), F.lit(21_000_000)), F.lit('", "response": "b"}'))
+    with pytest.raises(Exception, match="too large for the JSON parser"):
+        chat.formatted_digests(spark.range(1).select(F.col("id").alias("conv_id"), text.alias("record"))).collect()
+
+
 def test_archives_keep_payloads_and_filter_by_header(spark, tmp_path):
     # Made-up pages, one of which imitates a record.
     pages = [(3, "u", "same"), (1, "a\r\nb", "same"), (2, None, None), (5, "v", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (6, "w", "é\n\n")]
