@@ -29,10 +29,12 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is no markup.
-RAW = frozenset("script style textarea title noscript iframe template svg math xmp noembed noframes".split())
+#: Their content is no markup, and only that of xmp is shown as text.
+RAW = frozenset("script style textarea title noscript iframe template svg xmp noembed noframes annotation annotation-xml".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr ruby rt rp".split())
+                   "span strike strong sub sup time tt u var wbr ruby rt rp math maction menclose merror mfenced mfrac mi mmultiscripts "
+                   "mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+                   "munder munderover none semantics".split())
 #: An opening tag ends an open element of these tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"}, "body": {"head"}}
@@ -54,6 +56,17 @@ class Page:
         self.tags, self.parents, self.barred, self.names = ["#page"], [-1], [False], [frozenset()]
         self.texts: list[tuple[int, int, str]] = []
         open_elements, block, at, last = [0], 0, 0, source.rfind(">") + 1
+        #: Where in ``open_elements`` each tag is open.
+        places: dict[str, list[int]] = {}
+
+        def close(place: int) -> None:
+            for element in open_elements[place:]:
+                places[self.tags[element]].pop()
+            del open_elements[place:]
+
+        def innermost(tags) -> int:
+            return max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+
         while match := _MARKUP.search(source, at, last):
             if match.start() > at:
                 self.texts.append((open_elements[-1], block, source[at:match.start()]))
@@ -61,34 +74,31 @@ class Page:
             tag = (match["tag"] or match["tag2"] or "").lower()
             if not tag:
                 continue
-            if tag not in INLINE:
+            if tag not in INLINE and (tag not in RAW or tag == "xmp"):
                 block += 1
             elif tag == "br":
                 self.texts.append((open_elements[-1], block, " "))
             if match["end"] or match["end2"]:
-                for place in range(len(open_elements) - 1, 0, -1):
-                    if self.tags[open_elements[place]] == tag:
-                        del open_elements[place:]
-                        break
+                if place := innermost((tag,)):
+                    close(place)
                 continue
             rest = match["rest"] or match["rest2"] or ""
             if tag in RAW:
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
-                at = close.end() if close else len(source)
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
+                if tag == "xmp":
+                    self.texts.append((open_elements[-1], block, html.escape(source[at:end.start() if end else len(source)])))
+                    block += 1
+                at = end.end() if end else len(source)
                 continue
-            ended = ENDS.get(tag) or (() if tag in INLINE else {"p"})
-            for place in range(len(open_elements) - 1, 0, -1):
-                name = self.tags[open_elements[place]]
-                if name in ended:
-                    del open_elements[place:]
-                    break
-                if name in SCOPES:
-                    break
+            ended = innermost(ENDS.get(tag) or (() if tag in INLINE else {"p"}))
+            if ended > innermost(SCOPES):
+                close(ended)
             self.tags.append(tag)
             self.parents.append(open_elements[-1])
             self.barred.append(tag in BOILERPLATE_TAGS or _HIDDEN.search(rest) is not None)
             self.names.append(self._boilerplate_names(rest))
             if tag not in VOID and not rest.endswith("/"):
+                places.setdefault(tag, []).append(len(open_elements))
                 open_elements.append(len(self.tags) - 1)
         if at < len(source):
             self.texts.append((open_elements[-1], block, source[at:]))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fluxcast.llm.shingles import text_blocks, text_bytes, word_bounds
 from fluxcast.llm.subwords import Classifier
-from fluxcast.llm.tables import read, store
+from fluxcast.llm.tables import read, set_aside, store
 from fluxcast.llm.toxicity import fit_labels
 
 #: Chances are rounded to this step, so that equal ones can be summed first.
@@ -94,8 +94,9 @@ def mix(docs: DataFrame, classifier: Classifier, shares: tuple[float, ...], most
 
 
 def take_mixture(docs: DataFrame, classifier: Classifier, shares: tuple[float, ...] = QUALITY_WEIGHTS) -> DataFrame:
-    """The documents that the mixture takes, none more than once."""
-    return mix(docs, classifier, shares).where("copies > 0").select(docs.columns)
+    """The documents that the mixture takes, none more than once; all columns stay as they are."""
+    rows, restore = set_aside(docs, "doc_id", "text")
+    return restore(mix(rows, classifier, shares).where("copies > 0"))
 
 
 def quality_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxcast.llm.tables import read, store
+from fluxcast.llm.tables import read, set_aside, store
 
 KEY_BITS = 60
 #: Upper bits of the key that depend on the text alone.
@@ -75,7 +75,8 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
     own.  An empty table gives no rows.  Columns of ``docs`` with the names of new ones are replaced.
     """
     spark = docs.sparkSession
-    keyed = with_key(docs)
+    rows, restore = set_aside(docs, "doc_id", "text")
+    keyed = with_key(rows)
     slim = store(keyed.select("sort_key", "size"), "sort-keys")
     total = slim.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, min(-(-total // (shards * PART_BYTES)), MOST_PARTS // shards))
@@ -103,9 +104,9 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
         sofar += counts.get(part, 0)
     first = F.broadcast(spark.createDataFrame(offsets, "part int, first_slot long"))
     in_order = "row_number() over (partition by part order by sort_key, doc_id)"
-    return (placed(keyed).join(first, "part")
-            .withColumn("slot", F.expr(f"first_slot + {in_order} - 1"))
-            .withColumn("shard", F.expr(f"cast(part div {per_shard} as int)")).drop("part", "first_slot", "sort_key"))
+    slotted = (placed(keyed).join(first, "part").withColumn("slot", F.expr(f"first_slot + {in_order} - 1"))
+               .withColumn("shard", F.expr(f"cast(part div {per_shard} as int)")))
+    return restore(slotted, "size", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fluxcast.session import work_path
 
@@ -21,3 +24,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def set_aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` with numbers for the names of all columns but the ``needed`` ones, and a way back.
+
+    An operator can then add columns under any name.  The way back takes the changed table and the
+    names of new columns to return; they replace columns of ``docs`` with the same name.
+    """
+    names = docs.columns
+    numbered = [name if name in needed else str(place) for place, name in enumerate(names)]
+
+    def restore(table: DataFrame, *new: str) -> DataFrame:
+        return table.select(*(F.col(f"`{n}`").alias(name) for n, name in zip(numbered, names) if name not in new), *new)
+
+    return docs.toDF(*numbered), restore

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from fluxcast.llm.shingles import text_blocks
 from fluxcast.llm.subwords import Classifier, train
-from fluxcast.llm.tables import read
+from fluxcast.llm.tables import read, set_aside
 
 #: Labelled documents that a classifier is fitted on, at most; chosen by a hash of their id.
 TRAINING_TEXTS = 6_000
@@ -64,8 +64,9 @@ def score(docs: DataFrame, classifier: Classifier, name: str = "score") -> DataF
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more."""
-    return score(docs, classifier, "toxic_score").where(F.col("toxic_score") < threshold).drop("toxic_score")
+    """``docs`` without those that score ``threshold`` or more; all columns stay as they are."""
+    rows, restore = set_aside(docs, "text")
+    return restore(score(rows, classifier).where(F.col("score") < threshold))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -271,6 +271,22 @@ def test_names_alone_take_out_no_article_and_no_title(content, title):
     assert main_text.extract(page).split("\n") == ["Title"] * bool(title) + [("word " * 60).strip()]
 
 
+def test_formulas_and_literal_text_stay():
+    # A made-up page.
+    formula = "<math><semantics><mrow><mi>x</mi><mo>&lt;</mo><mn>1</mn></mrow><annotation>x &lt; 1</annotation></semantics></math>"
+    page = f"<article><p>Let {formula} be.</p><xmp>a <b> &amp; c</xmp><p>{'word ' * 30}</p></article>"
+    assert main_text.extract(page).split("\n")[:2] == ["Let x<1 be.", "a <b> &amp; c"]
+
+
+@pytest.mark.parametrize("many", ["<div>{}</b>", "<div><b></i>", "<p><div><b>", "<b><h2>", "<li><i>", "</td>"])
+def test_time_grows_with_the_page_and_not_its_square(many):
+    # Made-up pages of stray and unclosed tags.
+    from time import process_time
+    start = process_time()
+    assert main_text.extract(f"<article><p>text</p></article>{many * 100_000}").startswith("text")
+    assert process_time() - start < 30
+
+
 def test_posts_of_a_list_stay():
     # A made-up page.
     posts = "".join(f"<article class='post comments-open'><p>{word * 50}</p></article>" for word in ("one ", "two ", "six "))
@@ -298,6 +314,23 @@ def test_labels_of_missing_documents_take_no_places(spark):
     assert own.buckets.any() and np.array_equal(some.buckets, own.buckets)
 
 
+def test_pipeline_leaves_the_columns_of_documents_alone(spark, tmp_path):
+    # Made-up documents and labels.
+    import corpus_pipeline
+    names = ["keys", "cell", "before", "part", "rate", "tokens", "chances", "copies", "toxic_score", "score", "node", "first_slot", "sort_key", "mixture_draw", "0"]
+    texts = [prose(k, 40 + k % 50) + " nastyword" * 4 * (k % 4 == 0) for k in range(300)] + [prose(1, 41), prose(1, 41), None, ""]
+    items = [prose(5000 + k, 60) for k in range(3)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts + items)], "doc_id long, text string")
+    docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(300).selectExpr("id doc_id", "int(id % 4 = 0) toxic", "int(id % 3 > 0) quality").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r["doc_id"] for r in rows}
+    assert len(rows) == len(ids) > 100 and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in names)
+    assert all(r["text"] == (texts + items)[r["doc_id"]] for r in rows) and {r["shard"] for r in rows} == set(range(40))
+    assert not ids & {300, 301, 304, 305, 306} and sum(k % 4 == 0 for k in ids if k < 300) < 10
+
+
 def test_mixture_meets_its_targets(spark):
     good = subwords.train(pa.array([prose(k, 40) + " fine" * 9 * (k % 2) for k in range(300)]), np.arange(300) % 2, 2)
     docs = documents(spark, [prose(1000 + k, 40) + " fine" * 9 * (k % 3 == 0) for k in range(600)])
