@@ -133,13 +133,21 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray, classes: int, steps: int
     return slope, bias
 
 
+def _even_cut(logits: np.ndarray, labels: np.ndarray) -> float:
+    """The difference of two classes' logits that as many texts exceed as have label 1."""
+    falling = np.sort(logits[:, 0] - logits[:, 1])
+    count = min(max(int(labels.sum()), 1), len(falling) - 1)
+    return -float(falling[count - 1] + falling[count]) / 2
+
+
 def train(texts: pa.Array, labels: np.ndarray, classes: int, width: int = 2, steps: int = 60,
-          rare: float = 1000.0, seed: int = 7) -> Classifier:
+          rare: float = 1000.0, seed: int = 7, cut: float | None = None) -> Classifier:
     """Fit n-gram vectors and softmax together by accelerated gradient steps on all texts at once.
 
     Steps are scaled by how much each n-gram varies between texts, so that rare n-grams can carry
     a verdict; ``rare`` holds back those that few texts have.  Classes weigh the same in sum,
-    however rare they are.  Every fifth text is held back to calibrate the probabilities.
+    however rare they are.  Every fifth text is held back to calibrate the probabilities.  With
+    ``cut``, for two classes, as many held-back texts score ``cut`` or more as have label 1.
     Without texts, or with a single class, every prediction is the share of the classes.
     """
     shares = (np.bincount(labels, minlength=classes) + 0.5) / (len(labels) + 0.5 * classes)
@@ -150,6 +158,9 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int, width: int = 2, ste
     table, bias = _fit(texts.filter(pa.array(~late)), labels[~late], classes, width, steps, rare, seed)
     logits = np.log(Classifier(table, bias).predict(texts.filter(pa.array(late))) + 1e-12)
     slope, shift = _calibrate(logits, labels[late], classes)
+    if cut is not None and slope > 0 and late.sum() > 1:
+        aim = _even_cut(slope * logits + shift, labels[late])
+        shift = shift + np.array([0, np.log(cut / (1 - cut)) - aim])
     return Classifier((slope * table).astype(np.float32), slope * bias + shift)
 
 

@@ -303,6 +303,16 @@ def test_classifier_knows_misspellings_of_held_out_texts():
     assert ((model.predict(texts)[:, 1] >= 0.5) == labels).mean() > 0.9
 
 
+def test_as_many_unseen_texts_reach_the_cut_as_have_the_label():
+    # Made-up insults that only some labelled texts hold, and some others too.
+    def sample(seeds):
+        labels = np.array([s % 8 == 0 for s in seeds]).astype(int)
+        return pa.array([prose(s, 60) + " grumblefink" * (2 if bad and s % 3 else s % 40 == 1) for s, bad in zip(seeds, labels)]), labels
+    (texts, labels), model = sample(range(5000, 7000)), subwords.train(*sample(range(2000)), 2, cut=0.7)
+    chosen = model.predict(texts)[:, 1] >= 0.7
+    assert 0.6 * labels.sum() < chosen.sum() < 1.5 * labels.sum() and chosen[labels == 1].mean() > 0.6
+
+
 def test_classifier_learns_from_thousands_of_labels():
     assert toxicity.TRAINING_TEXTS >= 6_000
 
