@@ -14,14 +14,14 @@ from fluxcast.llm.jaccard_join import keep_one_of_each_group
 from fluxcast.llm.mixing import take_mixture
 from fluxcast.llm.sharding import shard
 from fluxcast.llm.tables import read, store
-from fluxcast.llm.toxicity import drop_toxic, fit_labels
+from fluxcast.llm.toxicity import drop_toxic, fit_labels, fit_toxicity
 
 SHARDS = 40
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, does not reject as toxic."""
-    return drop_toxic(docs, fit_labels(docs, read(spark, folder, "labels"), "toxic"))
+    return drop_toxic(docs, fit_toxicity(docs, read(spark, folder, "labels")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
