@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fluxcast.plans import demand, forecast, models, outlook, power, stacking
+from fluxcast.plans import demand, forecast, models, outlook, power, refresh, stacking
 
 JOBS = {
     "demand_outlook": outlook.demand_outlook,
@@ -12,6 +12,7 @@ JOBS = {
     "plant_excess_power": power.plant_excess_power,
     # Customer demand: panel, profiles, splits, encodings.
     "prepare_demand_panel": demand.prepare_demand_panel,
+    "refresh_demand_panel": refresh.refresh_demand_panel,
     "demand_persistence_backtest": demand.demand_persistence_backtest,
     "densify_panel": demand.densify_panel,
     "volume_lags": demand.volume_lags,
