@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fluxcast.plans import demand, forecast, models, outlook, power, refresh, stacking
+from fluxcast.plans import demand, forecast, models, outlook, power, refresh, stacking, tuning
 
 JOBS = {
     "demand_outlook": outlook.demand_outlook,
@@ -86,6 +86,8 @@ JOBS = {
     "cross_validate_models": models.cross_validate_models,
     "summarize_folds": models.summarize_folds,
     "grid_search_models": models.grid_search_models,
+    "tune_power_models": tuning.tune_power_models,
+    "eliminate_features_power_trees": tuning.eliminate_features_power_trees,
     "eliminate_features_power": models.eliminate_features_power,
     "decision_tree_out_of_fold": models.decision_tree_out_of_fold,
     "random_forest_out_of_fold": models.random_forest_out_of_fold,
