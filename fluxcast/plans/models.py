@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxcast.functions.scalars import clip
-from fluxcast.operators import linear, selection
+from fluxcast.operators import linear, neighbours, selection
 from fluxcast.operators.metrics import metric_columns
 from fluxcast.plans import power
 from fluxcast.plans.power import FEATURES
@@ -218,15 +218,15 @@ def summarize_folds(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard(cross_validate_models(spark, folder)).select("model", "folds", "cv_rmse", "spread", "rank")
 
 
+#: Schemes of the nearest-neighbour forecast: how many neighbours, and whether 1/distance weighs them.
+KNN_SCHEMES = {"k8_uniform": (8, False), "k50_distance": (50, True)}
+
+
 def knn_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold nearest-neighbour power forecasts on standardized features: the mean of the
     8 nearest readings of other folds ('k8_uniform') and the 1/distance-weighted mean of the 50
     nearest ('k50_distance'); exact, ties to the lower reading_id."""
-    from fluxcast.operators.neighbours import knn_out_of_fold as knn
-    table = training_table(spark, folder)
-    out = None
-    for scheme, k, weighted in (("k8_uniform", 8, False), ("k50_distance", 50, True)):
-        part = knn(table, FEATURES, "power", "reading_id", "fold", k, weighted).select(
-            F.lit(scheme).alias("scheme"), "reading_id", F.col("fold").cast("int").alias("fold"), "prediction")
-        out = part if out is None else out.unionByName(part)
-    return out
+    found = materialize(neighbours.nearest(training_table(spark, folder), FEATURES, "power", "reading_id", "fold", 50))
+    parts = [neighbours.forecast(found, k, weighted).select(F.lit(scheme).alias("scheme"), F.col("id").alias("reading_id"), "fold", "prediction")
+             for scheme, (k, weighted) in KNN_SCHEMES.items()]
+    return parts[0].unionByName(parts[1])
