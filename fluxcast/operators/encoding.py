@@ -19,6 +19,8 @@ from fluxcast.operators.profiling import melt
 # Columns of the demand panel that are target-encoded, in the project's order.
 ENCODED_COLUMNS = ["gas", "market_domain", "zip_code", "customer_id", "period"]
 SCHEMES = ["kfold", "loo", "smoothed", "expanding"]
+# Categories with at least this share of all rows count as frequent: one in so many.
+FREQUENT = 10_000
 # Customers per block when numbering rows in (customer_id, period) order.
 CUSTOMER_BLOCK = 4096
 
@@ -63,39 +65,70 @@ def category_stats(long: DataFrame, target: str, by_fold: bool = False) -> DataF
     return long.groupBy(*keys).agg(F.sum(target).alias("S"), F.count(target).alias("N"))
 
 
-def encode_kfold(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
-    """Mean target of the same category in the other folds, else the global mean ``g``.
+def join_statistics(long: DataFrame, stats: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """``long`` with the statistics of each row's category, whose ``count`` column tells its rows.
 
-    ``long`` needs column_name, key, fold and the target.
+    Categories that hold at least one in ``FREQUENT`` of all rows, so ``FREQUENT`` at most, are
+    broadcast; their rows are then spread evenly, and only those of rarer categories meet by key.
     """
+    values = [c for c in stats.columns if c not in keys]
+    frequent = F.col(count) * FREQUENT >= stats.select(F.sum(count)).scalar()
+    known = stats.where(frequent).select(*keys, *(F.col(c).alias(f"__often_{c}") for c in values))
+    rows = _null_safe_join(long, F.broadcast(known), keys, "left")
+    spread = F.when(F.col(f"__often_{count}").isNotNull(), 1 + F.pmod(F.xxhash64(*long.columns), F.lit(FREQUENT)))
+    rows = rows.withColumn("__spread", F.coalesce(spread, F.lit(0).cast("long")))
+    rare = stats.where(~frequent).withColumn("__spread", F.lit(0).cast("long"))
+    found = _null_safe_join(rows, rare, [*keys, "__spread"], "left")
+    return found.select(*long.columns, *(F.coalesce(f"__often_{c}", c).alias(c) for c in values))
+
+
+def with_fold_totals(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
+    """``long`` with its category's target sum and count, in all (S, N) and in the row's fold (S_f, N_f), and ``__g``."""
     per_fold = category_stats(long, target, True)
     w = Window.partitionBy("column_name", "key")
     stats = per_fold.select("column_name", "key", "fold",
                             F.col("S").alias("S_f"), F.col("N").alias("N_f"),
                             F.sum("S").over(w).alias("S"), F.sum("N").over(w).alias("N"))
-    j = _null_safe_join(long, stats, ["column_name", "key", "fold"], "left").withColumn("__g", g.select("__g").scalar())
-    other_n = F.col("N") - F.col("N_f")
-    value = F.when(other_n > 0, (F.col("S") - F.col("S_f")) / other_n).otherwise(F.col("__g"))
-    return j.withColumn("value", value).drop("S_f", "N_f", "S", "N", "__g")
+    return join_statistics(long, stats, ["column_name", "key", "fold"], "N_f").withColumn("__g", g.select("__g").scalar())
 
 
 def _with_category_totals(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     stats = category_stats(long, target, False)
-    return _null_safe_join(long, stats, ["column_name", "key"], "left").withColumn("__g", g.select("__g").scalar())
+    return join_statistics(long, stats, ["column_name", "key"], "N").withColumn("__g", g.select("__g").scalar())
+
+
+def kfold_value() -> Column:
+    """Mean target of the category in the other folds, else the global mean."""
+    others = F.col("N") - F.col("N_f")
+    return F.when(others > 0, (F.col("S") - F.col("S_f")) / others).otherwise(F.col("__g"))
+
+
+def leave_one_out_value(target: str) -> Column:
+    """Mean target of the category's other rows, else the global mean."""
+    return F.when(F.col("N") > 1, (F.col("S") - F.col(target)) / (F.col("N") - 1)).otherwise(F.col("__g"))
+
+
+def smoothed_value(alpha: float) -> Column:
+    """Mean target of the category, drawn to the global mean with the weight of ``alpha`` rows."""
+    return (F.col("S") + F.lit(alpha) * F.col("__g")) / (F.col("N") + F.lit(alpha))
+
+
+def encode_kfold(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
+    """Mean target of the same category in the other folds, else the global mean ``g``.
+
+    ``long`` needs column_name, key, fold and the target.
+    """
+    return with_fold_totals(long, target, g).withColumn("value", kfold_value()).drop("S_f", "N_f", "S", "N", "__g")
 
 
 def encode_leave_one_out(long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     """(S - y) / (N - 1) over the category's rows, or ``g`` when the row is alone."""
-    j = _with_category_totals(long, target, g)
-    value = F.when(F.col("N") > 1, (F.col("S") - F.col(target)) / (F.col("N") - 1)).otherwise(F.col("__g"))
-    return j.withColumn("value", value).drop("S", "N", "__g")
+    return _with_category_totals(long, target, g).withColumn("value", leave_one_out_value(target)).drop("S", "N", "__g")
 
 
 def encode_smoothed(long: DataFrame, target: str, g: DataFrame, alpha: float = 50.0) -> DataFrame:
     """(S + alpha*g) / (N + alpha), the row's own label included."""
-    j = _with_category_totals(long, target, g)
-    value = (F.col("S") + F.lit(alpha) * F.col("__g")) / (F.col("N") + F.lit(alpha))
-    return j.withColumn("value", value).drop("S", "N", "__g")
+    return _with_category_totals(long, target, g).withColumn("value", smoothed_value(alpha)).drop("S", "N", "__g")
 
 
 def running_totals(long: DataFrame, target: str, id_col: str = "customer_id",
@@ -119,7 +152,7 @@ def encode_expanding(long: DataFrame, target: str, g: DataFrame, id_col: str = "
 def apply_encoding(rows_long: DataFrame, train_long: DataFrame, target: str, g: DataFrame) -> DataFrame:
     """Training mean target of each row's category (null-safe), or ``g`` for unseen categories."""
     stats = category_stats(train_long, target, False)
-    j = _null_safe_join(rows_long, stats, ["column_name", "key"], "left").withColumn("__g", g.select("__g").scalar())
+    j = join_statistics(rows_long, stats, ["column_name", "key"], "N").withColumn("__g", g.select("__g").scalar())
     value = F.when(F.col("N") > 0, F.col("S") / F.col("N")).otherwise(F.col("__g"))
     return j.withColumn("value", value).drop("S", "N", "__g")
 

@@ -286,16 +286,12 @@ def encode_expanding(spark: SparkSession, folder: str) -> DataFrame:
 def all_encodings(long: DataFrame, g: DataFrame, alpha: float = 50.0) -> DataFrame:
     """The four schemes stacked: customer_id, period, column_name, scheme, value, volume."""
     keys = ["customer_id", "period", "column_name", "volume"]
-    parts = [
-        encoding.encode_kfold(long, "volume", g).select(*keys, F.lit("kfold").alias("scheme"), "value"),
-        encoding.encode_leave_one_out(long, "volume", g).select(*keys, F.lit("loo").alias("scheme"), "value"),
-        encoding.encode_smoothed(long, "volume", g, alpha).select(*keys, F.lit("smoothed").alias("scheme"), "value"),
-        encoding.encode_expanding(long, "volume", g).select(*keys, F.lit("expanding").alias("scheme"), "value"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = {"kfold": encoding.kfold_value(), "loo": encoding.leave_one_out_value("volume"), "smoothed": encoding.smoothed_value(alpha)}
+    # One join with the sums per fold serves three schemes.
+    three = F.explode(F.array(*(F.struct(F.lit(name).alias("scheme"), value.alias("value")) for name, value in values.items())))
+    means = encoding.with_fold_totals(long, "volume", g).select(*keys, three.alias("x")).select(*keys, "x.scheme", "x.value")
+    expanding = encoding.encode_expanding(long, "volume", g)
+    return means.unionByName(expanding.select(*keys, F.lit("expanding").alias("scheme"), "value"))
 
 
 def select_encoding(spark: SparkSession, folder: str) -> DataFrame:

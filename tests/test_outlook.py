@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fluxcast.operators import panel as P
+from fluxcast.operators import seasonal
 from fluxcast.plans import demand, outlook, power
 from fluxcast.sources.exports import HISTORY_COLUMNS, REQUEST_COLUMNS, import_exports
 from fluxcast.sources.files import write_text_csv
@@ -35,7 +38,17 @@ def test_horizon_backtest(spark, sf_mid, labelled):
         for name, values in (("customer_median", median), ("last_value", last)):
             assert row[f"{name}_rmse"] == pytest.approx(_rmse(rows["volume"] - rows["customer_id"].map(values).fillna(g)))
     whole = {c: (got[c] ** 2 * got["rows"]).sum() for c in ("model_rmse", "global_mean_rmse")}
-    assert whole["model_rmse"] < whole["global_mean_rmse"]
+    whole["customer_median_rmse"] = (got["customer_median_rmse"] ** 2 * got["rows"]).sum()
+    assert whole["model_rmse"] < whole["customer_median_rmse"] < whole["global_mean_rmse"]
+
+
+def test_seasonal_levels_find_the_yearly_curve(spark):
+    draw = np.random.default_rng(1)
+    rows = [(c, p, 10.0**(c % 5) * (1 + 0.3 * math.cos(math.pi * p / 6)) * (50 if draw.random() < 0.02 else 1)) for c in range(200) for p in range(24)]
+    table = spark.createDataFrame(rows, "customer_id long, period int, volume double")
+    asked = spark.createDataFrame([(3, 24), (3, 30), (999, 24)], "customer_id long, period int")
+    found = {(r[0], r[1]): r["prediction"] for r in seasonal.forecast(asked, *seasonal.fit(table)).collect()}
+    assert found[3, 24] == pytest.approx(1300, rel=0.05) and found[3, 30] == pytest.approx(700, rel=0.05) and found[999, 24] is None
 
 
 def test_later_labels_change_no_forecast(spark):
