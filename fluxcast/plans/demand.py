@@ -356,7 +356,7 @@ def write_predictions(spark: SparkSession, folder: str, out_path: str | None = N
     _, requests = load_demand(spark, folder)
     g = scalars(P.labelled(demand_panel(spark, folder)), m=F.avg("volume"))["m"]
     preds = requests.select("request_id", g.alias("prediction"))
-    back, mean = export(preds, "request_id", "prediction", out_path or work_path(spark, "demand_predictions"))
+    back, mean = export(preds, "request_id", "prediction", out_path or work_path(spark, "demand_predictions"), True)
     _log(f"demand submission: mean prediction {mean:.6f}")
     return back
 

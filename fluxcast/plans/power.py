@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,20 +193,24 @@ def segment_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def power_density_curve(spark: SparkSession, folder: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of clean power at 200 evenly spaced points (Silverman bandwidth).
 
-    Each reading contributes to every point through a generated array; contributions are summed
-    per point with partial aggregation, so only ``points`` rows per task are shuffled.
+    Every task sums the kernels of its readings at all points, so it passes on one row per point.
     """
-    x = clean_readings(spark, folder).select("power")
-    st = scalars(x, n=F.count("power"), s=F.stddev_samp("power"), lo=F.min("power"), hi=F.max("power"))
-    h = F.lit(1.06) * st["s"] * F.pow(st["n"].cast("double"), F.lit(-0.2))
-    step = (st["hi"] - st["lo"]) / F.lit(points - 1)
-    t = st["lo"] + F.col("point") * step
-    contrib = x.select("power", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    z = (t - F.col("power")) / h
-    sums = contrib.groupBy("point").agg(F.sum(F.exp(-z * z / 2)).alias("__k"))
-    return sums.select(
-        F.col("point").cast("int").alias("point"), t.alias("t"),
-        (F.col("__k") / (st["n"] * h * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+    x = materialize(clean_readings(spark, folder).select("power"))
+    count, deviation, low, high = x.agg(F.count("power"), F.stddev_samp("power"), F.min("power"), F.max("power")).first()
+    if not deviation:
+        return spark.createDataFrame([], "point int, t double, density double")
+    width, places = 1.06 * deviation * count**-0.2, low + np.arange(points) * ((high - low) / (points - 1))
+
+    def sums(batches):
+        total = np.zeros(points)
+        for batch in batches:
+            power = batch["power"].to_numpy()
+            for start in range(0, len(power), 4096):
+                total += np.exp(-np.square((places - power[start:start + 4096, None]) / width) / 2).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"point": pa.array(np.arange(points), pa.int32()), "t": places, "kernels": total})
+
+    summed = x.mapInArrow(sums, "point int, t double, kernels double").groupBy("point", "t").agg(F.sum("kernels").alias("kernels"))
+    return summed.select("point", "t", (F.col("kernels") / (count * width * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def compare_sensor_distributions(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:

@@ -180,3 +180,12 @@ def test_equal_width_bins_with_and_without_groups(spark):
     grouped = {(r["g"], r["bin"]): r["rows"] for r in profiling.equal_width_bins(df, "x", 2, ["g"]).collect()}
     # Group b has one distinct value: a single bin of width 0.
     assert grouped == {("a", 0): 2, ("a", 1): 1, ("b", 0): 2}
+
+
+@pytest.mark.parametrize("single", [False, True])
+def test_predictions_are_written_in_order(spark, tmp_path, single):
+    from fluxcast.sources.files import write_predictions
+    rows = spark.range(20_000).select(F.expr("(id * 7919) % 20000").alias("k")).repartition(9).withColumn("p", F.pow("k", F.lit(3)).cast("double"))
+    back, mean = write_predictions(rows, "k", "p", str(tmp_path / "out"), single)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 1 or not single
+    assert back.where(F.pow("position", F.lit(3)) != F.col("predictions")).count() == 0 and back.count() == 20_000
