@@ -75,6 +75,13 @@ def calendar_weekday(ts: Column | str) -> Column:
     return F.weekday(_col(ts)).cast("int")
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970 on the clock of a zone-less time or date, whatever the session's time zone."""
+    ts = _col(ts).cast("timestamp_ntz")
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def clip(c: Column | str, lo: float | None, hi: float | None) -> Column:
     """Clamp to [lo, hi]; null stays null (``least``/``greatest`` would turn null into a bound)."""
     c = _col(c)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalars import calendar_hour, calendar_weekday, clip, parse_number, parse_timestamp
@@ -27,7 +27,8 @@ CLEAN_COLUMNS = ["reading_id", "plant_id", "ts", *SENSORS, "power", "hour", "dow
 REQUEST_COLUMNS = ["request_id", "plant_id", "ts", *SENSORS, "hour", "dow"]
 
 
-def _cmp(c: Column, op: str, bound: float) -> Column:
+def within_bound(c: Column, op: str, bound: float) -> Column:
+    """Whether a value satisfies a bound such as ``("<", 1.5)``."""
     return {">": c > bound, "<": c < bound, ">=": c >= bound, "<=": c <= bound}[op]
 
 
@@ -43,14 +44,15 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         F.col("power").alias("power_text"), parse_number("power").alias("power"))
 
 
-def _rule_failures(typed: DataFrame) -> list[tuple[str, Column]]:
-    rules = [("missing timestamp", F.col("ts").isNull()),
-             ("power not a number", F.col("power").isNull())]
-    for s in SENSORS:
-        rules.append((f"{s} missing", F.col(s).isNull() | F.isnan(s)))
-    for s, op, b in SENSOR_BOUNDS:
-        rules.append((f"{s} out of bounds", ~_cmp(F.col(s), op, b)))
-    return rules
+def _faults(typed: DataFrame) -> list[tuple[str, Column]]:
+    """Every reason to leave a reading out of the training table, by name; no condition is ever null."""
+    text = F.col("power_text")
+    rules = [("no time", F.col("ts").isNull()), ("no power", text.isNull()),
+             ("power not a number", text.isNotNull() & F.col("power").isNull())]
+    missing = {s: F.col(s).isNull() | F.isnan(s) for s in SENSORS}
+    rules += [(f"no {s}", gone) for s, gone in missing.items()]
+    rules += [(f"{s} out of bounds", ~missing[s] & ~within_bound(F.col(s), op, b)) for s, op, b in SENSOR_BOUNDS]
+    return sorted(rules, key=lambda rule: rule[0])
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -66,26 +68,50 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     """The row-wise part of ``clean`` (no deduplication), usable on a stream."""
     typed = typed_readings(raw)
     ok = None
-    for _, failed in _rule_failures(typed):
+    for _, failed in _faults(typed):
         ok = ~failed if ok is None else ok & ~failed
     return typed.where(ok).select(
         "reading_id", "plant_id", "ts", *SENSORS, "power",
         calendar_hour("ts").alias("hour"), calendar_weekday("ts").alias("dow"))
 
 
-def clean_report(raw: DataFrame) -> DataFrame:
-    """Readings dropped per rule (the first rule each reading fails): (rule, rows)."""
-    typed = typed_readings(dedupe(raw, "reading_id"))
-    reason = None
-    for name, failed in _rule_failures(typed):
-        reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
-    return (typed.select(reason.alias("rule")).where(F.col("rule").isNotNull())
-            .groupBy("rule").agg(F.count(F.lit(1)).alias("rows")))
+def judge(raw: DataFrame) -> DataFrame:
+    """All readings, copies once, with the ``reasons`` why ``clean`` leaves them out (none: it keeps them).
 
+    ``incomplete`` readings have no power or miss a sensor, ``quarantined`` ones have a power text
+    that is not a number; a reading can be both.
+    """
+    recorded = dedupe(raw, "reading_id").withColumn("ts", parse_timestamp("recorded_at")).withColumnRenamed("power", "power_text")
+    typed = recorded.withColumn("power", parse_number("power_text"))
+    faults = _faults(typed)
+    reasons = F.array_compact(F.array(*(F.when(failed, F.lit(name)) for name, failed in faults)))
+    incomplete = F.lit(False)
+    for name, failed in faults:
+        if name.startswith("no ") and name != "no time":
+            incomplete = incomplete | failed
+    return typed.select(
+        "reading_id", "plant_id", "recorded_at", "ts", *SENSORS, "power_text", "power",
+        calendar_hour("ts").alias("hour"), calendar_weekday("ts").alias("dow"), reasons.alias("reasons"),
+        (F.size(reasons) == 0).alias("kept"), incomplete.alias("incomplete"),
+        (F.col("power_text").isNotNull() & F.col("power").isNull()).alias("quarantined"))
+
+
+def write_judged(judged: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the result of ``judge`` in one pass and return it as written, with its readings per reason.
+
+    The files lie in one folder per combination of ``kept``, ``incomplete`` and ``quarantined``, so
+    each of these tables is read without the others.
+    """
+    seen = Observation("readings per reason")
+    reasons = [name for name, _ in _faults(judged)]
+    counts = [F.count_if(F.array_contains("reasons", name)).alias(name) for name in reasons]
+    judged.observe(seen, *counts).write.partitionBy("kept", "incomplete", "quarantined").parquet(path)
+    return judged.sparkSession.read.schema(judged.schema).parquet(path), seen.get
 
-def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Readings whose power text is present but not a number, with the reason."""
-    typed = typed_readings(dedupe(raw, "reading_id") if deduplicate else raw)
+
+def quarantine(raw: DataFrame) -> DataFrame:
+    """Readings whose power text is present but not a number, with the reason; usable on a stream."""
+    typed = typed_readings(raw)
     bad = F.col("power_text").isNotNull() & F.col("power").isNull()
     return typed.where(bad).select(
         "reading_id", "plant_id", "ts", *SENSORS, "power_text",
@@ -127,7 +153,7 @@ def drop_segment_outliers(positioned: DataFrame, rules: Sequence[tuple] = SEGMEN
     """Drop readings whose value breaks the rule of the position range they fall in."""
     bad = None
     for start, stop, op, bound in rules:
-        hit = (F.col(position) >= start) & (F.col(position) < stop) & _cmp(F.col(value), op, bound)
+        hit = (F.col(position) >= start) & (F.col(position) < stop) & within_bound(F.col(value), op, bound)
         bad = hit if bad is None else bad | hit
     return positioned.where(~bad)
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from fluxcast.plans import demand, forecast, models, outlook, power, refresh, stacking, tuning
+from fluxcast.plans import customers, demand, forecast, models, outlook, plants, power, refresh, stacking, tuning
 
 JOBS = {
+    "demand_change_by_cause": customers.demand_change_by_cause,
+    "restore_customer_ids": customers.restore_customer_ids,
+    "rejected_sensor_readings": power.rejected_sensor_readings,
+    "monthly_plant_energy": plants.monthly_plant_energy,
+    "fill_sensor_gaps": plants.fill_sensor_gaps,
+    "power_forecast_by_month": plants.power_forecast_by_month,
     "demand_outlook": outlook.demand_outlook,
     "demand_forecast_horizon_backtest": outlook.demand_forecast_horizon_backtest,
     "new_customer_backtest": outlook.new_customer_backtest,

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalars import bucketize, even_edges, hash_rank_key, parse_number, parse_timestamp, share_of
 from fluxcast.operators import encoding, linear, profiling, sensors
 from fluxcast.operators.metrics import regression_metrics, residual_report as _residual_report
 from fluxcast.operators.ordering import ordered_prefix
-from fluxcast.operators.stats import log_counts, scalars
+from fluxcast.operators.stats import scalars
 from fluxcast.session import materialize, work_path
 from fluxcast.sources.tables import SENSORS, read_table
 
+LOG = logging.getLogger("fluxcast")
+
 # Evenly spaced power edges used to stratify splits and bin residuals: 10 edges, 10110..11340.
 POWER_EDGES = even_edges(10110.0, 11340.0, 10)
 # Volume edges for stratified demand splits: 8 edges, 0..4e6.
@@ -35,28 +38,30 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.clean(load_sensors(spark, folder)[0])
 
 
-def clean_sensors(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Clean training readings: parsed time and power, complete and in-bound sensors, hour, dow.
+def judged_readings(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Every raw reading once, with the reasons that keep it out of training, written to ``path``.
 
-    The table is written to ``out_path`` or below the shared work folder and returned as written.
-    Readings whose power text is not a number go to ``<path>_quarantine`` with the reason; the
-    readings dropped per rule are logged.
+    The input is read once. The number of readings per reason is logged.
     """
-    path = out_path or work_path(spark, "clean_sensors")
-    clean_readings(spark, folder).select(*sensors.CLEAN_COLUMNS).write.parquet(path)
-    quarantined_power(spark, folder).write.parquet(path + "_quarantine")
-    log_counts("readings dropped", sensor_clean_report(spark, folder))
-    return spark.read.parquet(path)
+    rows, counts = sensors.write_judged(sensors.judge(load_sensors(spark, folder)[0]), path)
+    LOG.info("readings left out, by reason: %s", counts)
+    return rows
 
 
-def sensor_clean_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings dropped per cleaning rule: (rule, rows)."""
-    return sensors.clean_report(load_sensors(spark, folder)[0])
+def clean_sensors(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Clean training readings: parsed time and power, complete and in-bound sensors, hour, dow.
 
+    They are written to ``out_path`` or below the shared work folder, beside the incomplete readings
+    and those whose power is not a number, each in folders of their own (see ``sensors.write_judged``).
+    """
+    rows = judged_readings(spark, folder, out_path or work_path(spark, "clean_sensors"))
+    return rows.where("kept").select(*sensors.CLEAN_COLUMNS)
 
-def quarantined_power(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings whose power text is present but not a number, with the reason."""
-    return sensors.quarantine(load_sensors(spark, folder)[0])
+
+def rejected_sensor_readings(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Every reading that ``clean_sensors`` leaves out, as recorded, with all reasons."""
+    rows = judged_readings(spark, folder, out_path or work_path(spark, "rejected_readings"))
+    return rows.where("not kept").select("reading_id", "plant_id", "recorded_at", F.col("power_text").alias("power"), "reasons")
 
 
 def prepared_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,20 +97,20 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(drop_segment_outliers(spark, folder))
 
 
-def plant_excess_power(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean power per plant and day against what the five sensors explain by least squares over all plants.
+def centred_sensors(rows: DataFrame) -> dict[str, Column]:
+    """The sensors less their mean, over their deviation: keeps the sums of a fit precise, and changes no fitted value."""
+    moments = rows.agg(*(f(c).alias(f"{n}_{c}") for c in SENSORS for n, f in (("m", F.avg), ("s", F.stddev_pop)))).first()
+    return {c: (F.col(c) - (moments[f"m_{c}"] or 0.0)) / (moments[f"s_{c}"] or 1.0) for c in SENSORS}
 
-    Sensors are centred and scaled before the fit, which keeps its sums precise and changes no fitted value.
-    """
+
+def plant_excess_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean power per plant and day against what the five sensors explain by least squares over all plants."""
     rows = clean_readings(spark, folder)
-    moments = rows.agg(*(f(c).alias(f"{n}_{c}") for c in SENSORS for n, f in (("m", F.avg), ("s", F.stddev_pop)))).first()
-    if moments[0] is None:
-        scaled = {c: F.col(c) for c in SENSORS}
-    else:
-        scaled = {c: (F.col(c) - moments[f"m_{c}"]) / (moments[f"s_{c}"] or 1.0) for c in SENSORS}
+    scaled = centred_sensors(rows)
     rows = rows.select("plant_id", F.to_date("ts").alias("day"), "power", *(x.alias(c) for c, x in scaled.items()))
     grams = linear.gram(rows, SENSORS, "power")
-    expected = linear.predict_expr(linear.solve_least_squares(linear.total(grams)), SENSORS) if moments[0] is not None else F.col("power")
+    whole = linear.total(grams)
+    expected = linear.predict_expr(linear.solve_least_squares(whole), SENSORS) if whole.n else F.col("power")
     return rows.groupBy("plant_id", "day").agg(
         F.count("*").alias("readings"), F.avg("power").alias("mean_power"), F.avg(expected).alias("expected_power")
     ).withColumn("ratio", F.col("mean_power") / F.col("expected_power"))
@@ -179,7 +184,7 @@ def segment_correlation(spark: SparkSession, folder: str) -> DataFrame:
     for s in SENSORS:
         x = F.col(s)
         both = x.isNotNull() & F.col("power").isNotNull()
-        inside = sensors._cmp(x, *bounds[s]) if s in bounds else F.lit(True)
+        inside = sensors.within_bound(x, *bounds[s]) if s in bounds else F.lit(True)
         for seg, mask in (("all", both), ("in_bounds", both & inside), ("out_of_bounds", both & ~inside)):
             key = f"{s}__{seg}"
             aggs += [F.count_if(mask).alias(f"n__{key}"),

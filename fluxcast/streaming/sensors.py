@@ -50,7 +50,7 @@ def clean_stream(raw: DataFrame) -> DataFrame:
 
 def quarantine_stream(raw: DataFrame) -> DataFrame:
     """Readings of a stream whose power text is not a number, each reading_id once."""
-    return sensors.quarantine(raw, deduplicate=False).dropDuplicates(["reading_id"])
+    return sensors.quarantine(raw).dropDuplicates(["reading_id"])
 
 
 def start_clean_sensors(spark: SparkSession, source: str, out: str, checkpoint: str,
