@@ -187,13 +187,20 @@ def write_warc(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` of records of ``write_warc``."""
+    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` of records of ``write_warc``.
+
+    Length and digest of a response are those of the payload that was read, so a damaged one shows.
+    A revisit has no payload; its header tells both.
+    """
     def number(column):
         return F.expr(f"try_cast(regexp_extract({column}, '([0-9-]+)>$', 1) as bigint)")
 
+    stored = F.col("record_type") == "response"
     return records.select(
-        number("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        F.expr("substring(payload_digest, 6)").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
+        number("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(stored, base32_sha1(F.col("payload"))).otherwise(F.expr("substring(payload_digest, 6)")).alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

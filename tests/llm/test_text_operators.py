@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import re
@@ -237,6 +239,17 @@ def test_archives_keep_payloads_and_filter_by_header(spark, tmp_path):
     assert records.where("record_type = 'revisit'").count() == 1
 
 
+def test_archived_payloads_are_measured_as_read(spark, tmp_path):
+    # The second payload is damaged on purpose: its header tells the digest of the first.
+    digest = base64.b32encode(hashlib.sha1("é <p>".encode()).digest()).decode()
+    records = [f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{k}>\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+               f"Content-Length: {len(text.encode())}\r\n\r\n{text}\r\n\r\n" for k, text in ((1, "é <p>"), (2, "e! <p>"))]
+    (tmp_path / "pages.warc").write_bytes("".join(records).encode())
+    found = {r["page_id"]: r for r in warc.archived_pages(warc.read_warc(spark, str(tmp_path / "pages.warc"))).collect()}
+    assert (found[1]["payload_bytes"], found[1]["payload_digest"]) == (6, digest)
+    assert found[2]["payload_digest"] == base64.b32encode(hashlib.sha1(b"e! <p>").digest()).decode() != digest
+
+
 def test_main_text_leaves_boilerplate_out():
     # A made-up page.
     page = ("<html><body><header><a href=/>Site</a></header><nav><ul><li><a>Home</a></ul></nav><div id='cookie-notice'>We use cookies</div>"
