@@ -112,6 +112,28 @@ def mse(g: Gram, coef: np.ndarray) -> float:
     return sse(g, coef) / g.n if g.n else float("nan")
 
 
+def solve_nonnegative(g: Gram, tol: float = 1e-12, max_iter: int = 100_000) -> np.ndarray:
+    """Least squares with an intercept and coefficients that are zero or more, by coordinate descent.
+
+    Returns [intercept, b_1..b_p]. Features without spread get the coefficient 0.
+    """
+    p = g.xtx.shape[0] - 1
+    if not g.n:
+        return np.zeros(p + 1)
+    means, label_mean = g.xtx[0, 1:] / g.n, g.xty[0] / g.n
+    a = g.xtx[1:, 1:] / g.n - np.outer(means, means)
+    b = g.xty[1:] / g.n - means * label_mean
+    spread = np.flatnonzero(np.diag(a) > 1e-12 * (1 + means ** 2))
+    coef = np.zeros(p)
+    for _ in range(max_iter):
+        before = coef.copy()
+        for j in spread:
+            coef[j] = max(0.0, coef[j] + (b[j] - a[j] @ coef) / a[j, j])
+        if np.abs(coef - before).max(initial=0.0) <= tol:
+            break
+    return np.concatenate([[label_mean - means @ coef], coef])
+
+
 def elastic_net(g: Gram, lam: float, l1_ratio: float, tol: float = 1e-13, max_iter: int = 100000) -> np.ndarray:
     """Minimise (1/(2n))||y - c - Xb||^2 + lam*(l1_ratio*|b|_1 + (1-l1_ratio)/2*|b|^2) exactly
     by coordinate descent on the centred Gram matrix. Returns [c, b...]."""

@@ -148,3 +148,29 @@ def test_knn_is_exact(spark, sf_small, design):
         sel = y[order[:50]]
         expected = sel[d == 0].mean() if (d == 0).any() else (sel / d).sum() / (1 / d).sum()
         assert np.isclose(got[("k50_distance", ids[i])], expected)
+
+
+def test_nonnegative_weights_are_the_best_of_all_subsets(spark):
+    """Made-up forecasts that are much alike, one of them misleading and one constant."""
+    draw = np.random.default_rng(4)
+    y = 10_700 + 60 * draw.standard_normal(400)
+    x = np.column_stack([y + 40 * draw.standard_normal(400), y + 50 * draw.standard_normal(400), 21_400 - y + 9 * draw.standard_normal(400), np.full(400, 5.0)])
+    rows = spark.createDataFrame(np.column_stack([x, y]).tolist(), "a double, b double, c double, d double, y double")
+    got = linear.solve_nonnegative(linear.total(linear.gram(rows, list("abcd"), "y")))
+
+    best = np.inf
+    for chosen in ([], [0], [1], [2], [0, 1], [0, 2], [1, 2], [0, 1, 2]):
+        design = np.column_stack([np.ones(400), x[:, chosen]])
+        coef = np.linalg.lstsq(design, y, rcond=None)[0]
+        if (coef[1:] >= 0).all():
+            best = min(best, ((y - design @ coef) ** 2).sum())
+    assert (got[1:] >= 0).all() and got[3] == got[4] == 0
+    assert ((y - got[0] - x @ got[1:]) ** 2).sum() == pytest.approx(best, rel=1e-6)
+
+
+def test_stack_is_no_worse_than_its_best_base_model(spark, sf_small):
+    base = ["linear", "tree"]
+    train, _ = stacking.stack_table(spark, sf_small, base)
+    scored = stacking._fit_meta("weights", train, base)(train)
+    errors = scored.agg(*(F.avg((F.col("power") - F.col(c)) ** 2).alias(c) for c in [*base, "prediction"])).first()
+    assert errors["prediction"] <= min(errors[c] for c in base) * (1 + 1e-9)
