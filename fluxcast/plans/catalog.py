@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from fluxcast.plans import customers, demand, forecast, models, outlook, plants, power, refresh, stacking, tuning
+from fluxcast.plans import customers, demand, forecast, models, outlook, plants, power, ranges, refresh, stacking, tuning
 
 JOBS = {
     "demand_change_by_cause": customers.demand_change_by_cause,
     "restore_customer_ids": customers.restore_customer_ids,
+    "demand_forecast_ranges": ranges.demand_forecast_ranges,
     "rejected_sensor_readings": power.rejected_sensor_readings,
     "monthly_plant_energy": plants.monthly_plant_energy,
     "fill_sensor_gaps": plants.fill_sensor_gaps,
