@@ -3,14 +3,15 @@
 The model is a modified Kneser-Ney model of runs of five characters.  Spark counts the runs of all
 texts and derives every shorter order, the discounts and the probabilities with joins and
 aggregates; each order is then kept as one sorted array of hashes and one of probabilities, which
-every task can search.  A document is rejected if its perplexity lies outside the band that is
+every task can search.  Runs that the arrays have no room for get their probabilities by a join, so
+a document's perplexity doesn't depend on that room.  A document is rejected if its perplexity lies outside the band that is
 usual for its language: above it is noise, below it is repetition.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,7 @@ from fluxcast.llm.tables import read, store
 ORDER = 5
 #: Bits of a character.  Characters from 3072 on share 1024 codes, so a run of five fits a long.
 BITS = 12
-#: Runs of one order that the shared arrays hold, at most.  Beyond it the rarest ones are priced by
-#: their shorter runs, as unseen ones are.
+#: Runs of one order that the shared arrays hold, at most: the most frequent ones.
 MODEL_RUNS = 1 << 24
 #: Distance of the perplexity band from the middle half of a language's documents, in widths of that half.
 BAND = 3.0
@@ -105,14 +105,21 @@ class HashArray:
 
 @dataclass
 class Model:
-    """Log-probabilities of runs and log-weights of their beginnings, per order from 1 on."""
+    """Log-probabilities of runs and log-weights of their beginnings, per order from 1 on.
+
+    ``rare`` has the longest runs that the arrays don't hold (``run``, ``value``), or is None if they hold all.
+    """
 
     runs: list[HashArray]
     weights: list[HashArray]
     unseen: float
+    rare: DataFrame | None = None
 
     def price(self, runs: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log-probability of the last character of each run, given the others."""
+        """Log-probability of the last character of each run, given the others.
+
+        A run that the arrays don't hold is priced by its shorter ones.
+        """
         if not order:
             return np.full(len(runs), self.unseen, np.float32)
         runs = runs & ((1 << BITS * order) - 1)
@@ -124,7 +131,7 @@ class Model:
 
 
 def _discounts(counts: DataFrame) -> tuple[list[float], int]:
-    """What modified Kneser-Ney takes off runs seen once, twice and more often; and the least count kept."""
+    """What modified Kneser-Ney takes off runs seen once, twice and more often; and the least count in the arrays."""
     once, twice, thrice, four, total = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)), F.count("*")).first()
     share = once / max(once + 2 * twice, 1)
     off = [k - (k + 1) * share * more / few if few and more else k / 2 for k, few, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four))]
@@ -140,26 +147,30 @@ def fit(docs: DataFrame) -> Model:
         shorter = F.col("run").bitwiseAND((1 << BITS * order) - 1)
         counts.append(store(counts[-1].groupBy(shorter.alias("run")).agg(F.count("*").alias("n")), "runs"))
     letters = counts[-1].count()
-    lower, runs, weights = None, [], []
+    lower, runs, weights, whole = None, [], [], True
     for table in reversed(counts):
         (one, two, more), least = _discounts(table)
         table = table.withColumn("beginning", F.shiftright("run", BITS))
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        own = F.when(F.col("n") >= least, F.col("n") - off).otherwise(0.0)
-        sums = table.groupBy("beginning").agg(F.sum("n").alias("total"), (1 - F.sum(own) / F.sum("n")).alias("weight"))
+        own, held = F.col("n") - off, F.col("n") >= least
+        sums = table.groupBy("beginning").agg(
+            F.sum("n").alias("total"), (1 - F.sum(own) / F.sum("n")).alias("weight"),
+            (1 - F.sum(F.when(held, own).otherwise(0.0)) / F.sum("n")).alias("rest"))
         priced = table.join(sums, "beginning").withColumn("own", own / F.col("total"))
         if lower is None:
             priced = priced.withColumn("p", F.col("own") + F.col("weight") / letters)
         else:
             end = F.col("run").bitwiseAND((1 << BITS * len(runs)) - 1)
             priced = priced.withColumn("end", end).join(lower, "end").withColumn("p", F.col("own") + F.col("weight") * F.col("lower"))
-        priced = store(priced.select("run", "p", "own"), "prices")
+        priced = store(priced.select("run", "p", (held & (F.col("own") > 0)).alias("held")), "prices")
         lower = priced.select(F.col("run").alias("end"), F.col("p").alias("lower"))
-        kept = priced.where("own > 0").select("run", F.log("p").alias("value")).toArrow()
-        begun = sums.where("weight < 1").select(F.col("beginning").alias("run"), F.log(F.greatest("weight", F.lit(1e-9))).alias("value")).toArrow()
+        kept = priced.where("held").select("run", F.log("p").alias("value")).toArrow()
+        begun = sums.where("rest < 1").select(F.col("beginning").alias("run"), F.log(F.greatest("rest", F.lit(1e-9))).alias("value")).toArrow()
         runs.append(HashArray(kept["run"].to_numpy(), kept["value"].to_numpy()))
         weights.append(HashArray(begun["run"].to_numpy(), begun["value"].to_numpy()))
-    return Model(runs, weights, -math.log(max(letters, 1)))
+        whole = whole and least == 1
+    rare = None if whole else priced.where("not held").select("run", F.log("p").cast("float").alias("value"))
+    return Model(runs, weights, -math.log(max(letters, 1)), rare)
 
 
 def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -214,22 +225,37 @@ def base_counts(column: pa.Array, window: int = 8) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang``, the plain counts, ``letters`` and ``surprise``: the text's negative log-probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """``doc_id``, ``lang``, the plain counts, ``letters`` and ``surprise``: the text's negative log-probability.
+
+    ``model`` is that of ``docs`` themselves, so it has a probability for every run of their texts.
+    """
+    shared, whole = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None)), model.rare is None
 
     def run(batches):
         for batch in text_blocks(batches, "text"):
             codes, starts = characters(batch["text"])
-            prices = np.zeros(len(codes), np.float32)
+            prices, bounds = np.zeros(len(codes), np.float32), np.append(starts, len(codes))
+            rare = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for places, runs in runs_of(codes):
-                prices[places] = shared.value.price(runs)
-            letters = _per_text(_LETTERS[codes], np.append(starts, len(codes)))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang": batch["lang"], **base_counts(batch["text"]), "letters": letters,
-                                              "surprise": -np.add.reduceat(prices, starts, dtype=np.float64)})
+                found = shared.value.price(runs) if whole else shared.value.runs[-1].find(runs, np.nan)
+                missing = np.isnan(found)
+                prices[places] = np.where(missing, 0, found)
+                rare.append((places[missing], runs[missing]))
+            places, runs = map(np.concatenate, zip(*rare))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "lang": batch["lang"], **base_counts(batch["text"]), "letters": _per_text(_LETTERS[codes], bounds),
+                "surprise": -np.add.reduceat(prices, starts, dtype=np.float64),
+                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(places, bounds), pa.int32()), pa.array(runs))})
 
     kinds = ", ".join(f"{docs.schema[name].name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", "lang"))
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, f"{kinds}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, letters long, surprise double")
+    rows = docs.select("doc_id", "lang", "text").mapInArrow(
+        run, f"{kinds}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, letters long, surprise double, "
+             "rare array<long>")
+    if whole:
+        return rows.drop("rare")
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "partly_priced")
+    more = rows.select("row", F.explode("rare").alias("run")).join(model.rare, "run").groupBy("row").agg(F.sum("value").alias("more"))
+    return rows.join(more, "row", "left").withColumn("surprise", F.col("surprise") - F.coalesce("more", F.lit(0.0))).drop("row", "rare", "more")
 
 
 def judge(docs: DataFrame, band: float = BAND) -> DataFrame:

@@ -147,6 +147,20 @@ def test_rare_runs_fall_back_when_the_model_is_full(spark, monkeypatch):
     assert np.isfinite(prices).all() and (prices <= 1e-5).all()
 
 
+def test_room_for_runs_changes_no_judgement(spark, monkeypatch):
+    # Made-up documents, two of them with the same number; some are strewn with symbols.
+    texts = [prose(k, 25 + k) for k in range(60)] + [" ".join(w + "%&#$"[k % 4] * 3 for k, w in enumerate(prose(900, 80).split())), None, ""]
+    docs = documents(spark, texts).withColumns({"doc_id": F.expr("if(doc_id = 1, 0, doc_id)"), "lang": F.lit("xx")})
+
+    def judged():
+        return sorted(quality_rules.judge(docs).collect(), key=lambda r: (r["doc_id"], r["n_words"]))
+
+    whole = judged()
+    monkeypatch.setattr(quality_rules, "MODEL_RUNS", 200)
+    for row, expected in zip(judged(), whole, strict=True):
+        assert row[:-1] == expected[:-1] and (row["perplexity"] or 0) == pytest.approx(expected["perplexity"] or 0, rel=1e-5)
+
+
 def test_noise_is_rejected_and_prose_kept(spark):
     # Made-up documents; the last ones are strewn with symbols.
     texts = [prose(k, 25 + k) for k in range(200)] + [" ".join(w + "%&#$"[k % 4] * 3 for k, w in enumerate(prose(900 + s, 80).split())) for s in range(6)]
