@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +16,8 @@ from fluxcast.operators.quantiles import exact_percentiles
 
 # Quartile names and their fractions, as box plots and summaries report them.
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# Values that one task tells apart, at most about; it bounds the task's memory and changes no result.
+VALUES_PER_TASK = 1_000_000
 
 
 def _num(c: str) -> Column:
@@ -41,30 +47,61 @@ def check_dependency(df: DataFrame, id_col: str, attrs: Sequence[str]) -> DataFr
     return counts.where(F.col("values") > 1)
 
 
+def _present(field: T.StructField) -> Column:
+    """The column with NaN as null."""
+    c = F.col(field.name)
+    return F.when(~F.isnan(c), c) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """``column_name`` and ``distinct_values``, exact, of each column that has a value.
+
+    Every batch of rows passes on each of its values once, so a frequent value is no burden, and the
+    values are dealt over as many tasks as their number needs.
+    """
+    def values_of(fields: list[T.StructField]) -> DataFrame:
+        def found(batches):
+            for batch in batches:
+                for place, column in enumerate(batch.columns):
+                    values = pc.drop_null(pc.unique(column))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), place, np.int32)), values], ["place", "value"])
+
+        # Adding 0 turns -0.0 into 0.0, which is equal to it.
+        floats = isinstance(fields[0].dataType, (T.DoubleType, T.FloatType))
+        columns = [(_present(f) + F.lit(0).cast(f.dataType) if floats else F.col(f.name)).alias(f.name) for f in fields]
+        schema = T.StructType([T.StructField("place", T.IntegerType()), T.StructField("value", fields[0].dataType)])
+        # Two parts at least, so that this is a stage of its own and no task tells values of several types apart.
+        counts = df.select(*columns).mapInArrow(found, schema).repartition(
+            2 + rows * len(fields) // VALUES_PER_TASK, "place", "value").distinct().groupBy("place").agg(F.count("*").alias("distinct_values"))
+        return counts.select(F.array(*(F.lit(f.name) for f in fields))[F.col("place")].alias("column_name"), "distinct_values")
+
+    rows, kinds = df.count(), {}
+    for field in df.schema.fields:
+        kinds.setdefault(field.dataType, []).append(field)
+    return reduce(DataFrame.unionByName, map(values_of, kinds.values()))
+
+
 def profile(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Row count and, per column, its Spark type, nulls (NaN counted as null) and distinct values.
 
-    One aggregate pass computes every column's counts; the result is reshaped to one row per
-    column. ``approx`` uses HyperLogLog++ sketches (``approx_count_distinct``) instead of exact
-    distinct counts, merged from partial sketches instead of shuffling all values.
+    ``approx`` uses HyperLogLog++ sketches (``approx_count_distinct``), which one pass merges
+    instead of shuffling all values.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema.fields:
-        c = F.col(f.name)
-        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        present = c if not is_float else F.when(~F.isnan(c), c)
-        aggs.append(F.count_if(present.isNull()).alias(f"n__{f.name}"))
-        d = F.approx_count_distinct(present, rsd) if approx else F.count_distinct(present)
-        aggs.append(d.alias(f"d__{f.name}"))
-    wide = df.agg(*aggs)
+        aggs.append(F.count_if(_present(f).isNull()).alias(f"n__{f.name}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(_present(f), rsd).alias(f"d__{f.name}"))
     parts = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
                                F.lit(f.dataType.simpleString()).alias("data_type"),
                                F.col(f"n__{f.name}").cast("long").alias("nulls"),
-                               F.col(f"d__{f.name}").cast("long").alias("distinct_values"))
+                               *([F.col(f"d__{f.name}").cast("long").alias("distinct_values")] if approx else []))
                       for f in df.schema.fields])
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"),
-                       F.explode(parts).alias("__p")).select(
-        "table_name", "__p.column_name", "__p.data_type", "rows", "__p.nulls", "__p.distinct_values")
+    out = df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.explode(parts).alias("__p")).select(
+        "table_name", "rows", "__p.*")
+    if not approx:
+        out = out.join(distinct_counts(df), "column_name", "left").withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)).cast("long"))
+    return out.select("table_name", "column_name", "data_type", "rows", "nulls", "distinct_values")
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -189,3 +189,13 @@ def test_predictions_are_written_in_order(spark, tmp_path, single):
     back, mean = write_predictions(rows, "k", "p", str(tmp_path / "out"), single)
     assert len(list((tmp_path / "out").glob("*.csv"))) == 1 or not single
     assert back.where(F.pow("position", F.lit(3)) != F.col("predictions")).count() == 0 and back.count() == 20_000
+
+
+def test_profile_counts_values_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", 5)
+    nan = float("nan")
+    df = spark.createDataFrame([(1, "a", 0.0, None), (1, "A", -0.0, None), (2, "a ", nan, None), (2, None, 1.5, None), (3, "a", None, None)],
+                               "k long, s string, x double, e int").repartition(3)
+    got = {r["column_name"]: (r["data_type"], r["rows"], r["nulls"], r["distinct_values"]) for r in profiling.profile(df, "t").collect()}
+    assert got == {"k": ("bigint", 5, 0, 3), "s": ("string", 5, 1, 3), "x": ("double", 5, 2, 2), "e": ("int", 5, 5, 0)}
+    assert {r["distinct_values"] for r in profiling.profile(df.where("k > 3"), "t").collect()} == {0}
