@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalars import parse_timestamp
-from fluxcast.operators import linear, selection, timeline
-from fluxcast.operators import models as M
+from fluxcast.operators import forests, linear, timeline
 from fluxcast.operators.sensors import SENSOR_BOUNDS, dedupe, within_bound
 from fluxcast.plans import power
 from fluxcast.session import materialize
@@ -37,32 +33,35 @@ def fill_sensor_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def power_forecast_by_month(spark: SparkSession, folder: str, trees: int = 30) -> DataFrame:
     """Error of power models on each month, fitted on all earlier months: mean, least squares and a forest.
 
-    The least squares of every month follow from one table of sums per month.
+    The least squares of every month follow from one table of sums per month, and the forests of all
+    months grow together.
     """
-    rows = materialize(power.drop_segment_outliers(spark, folder).withColumn("month", F.trunc("ts", "month")))
+    rows = materialize(power.drop_segment_outliers(spark, folder).withColumn("month", F.trunc("ts", "month"))
+                       .withColumn("number", F.year("month") * 12 + F.month("month")))
     centred = power.centred_sensors(rows)
-    grams = linear.gram(rows.withColumns(centred), SENSORS, "power", by="month")
+    grams = linear.gram(rows.withColumns(centred), SENSORS, "power", by="number")
     months = sorted(grams)
-
-    def forecast(number: int) -> DataFrame:
-        past = linear.total({m: grams[m] for m in months[:number]})
-        line = F.lit(0.0)
-        for weight, x in zip(linear.solve_least_squares(past), [F.lit(1.0), *centred.values()]):
-            line = line + float(weight) * x
-        forest = M.random_forest(trees=trees).setFeaturesCol("features").setLabelCol("power").fit(
-            selection.assemble(rows.where(F.col("month") < F.lit(months[number])), power.FEATURES))
-        scored = forest.transform(selection.assemble(rows.where(F.col("month") == F.lit(months[number])), power.FEATURES))
-
-        def rmse(value):
-            return F.sqrt(F.avg((F.col("power") - value) ** 2))
-
-        return scored.groupBy("month").agg(
-            F.count("*").alias("rows"), F.avg("power").alias("mean_power"), rmse(float(past.xty[0] / past.n)).alias("global_mean_rmse"),
-            rmse(line).alias("linear_rmse"), F.avg(line).alias("linear_mean"), rmse(F.col("prediction")).alias("trees_rmse"))
-
     if len(months) < 2:
         return spark.createDataFrame([], "month date, rows long, mean_power double, global_mean_rmse double, "
                                          "linear_rmse double, linear_mean double, trees_rmse double")
-    # The months don't depend on each other, so their fits run side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return reduce(DataFrame.unionByName, pool.map(forecast, range(1, len(months))))
+    past = {month: linear.total({m: grams[m] for m in months[:place]}) for place, month in enumerate(months) if place}
+    lines = {month: linear.solve_least_squares(sums) for month, sums in past.items()}
+
+    def of_month(values):
+        return F.coalesce(*(F.when(F.col("number") == month, F.lit(float(value))) for month, value in values.items()))
+
+    line = F.lit(0.0)
+    for place, x in enumerate([F.lit(1.0), *centred.values()]):
+        line = line + of_month({month: weights[place] for month, weights in lines.items()}) * x
+    later = rows.where(F.col("number") > months[0]).withColumns(
+        {"mean": of_month({month: sums.xty[0] / sums.n for month, sums in past.items()}), "line": line})
+    learn = {month: months[:place] for place, month in enumerate(months) if place}
+    fitted = forests.fit(rows, power.FEATURES, "power", "number", learn, forests.Forest(trees, depth=8, tried=3, min_leaf=6))
+    scored = forests.predict(later, power.FEATURES, ["month", "power", "mean", "line"], *fitted, "number")
+
+    def rmse(value):
+        return F.sqrt(F.avg((F.col("power") - F.col(value)) ** 2))
+
+    return scored.groupBy("month").agg(
+        F.count("*").alias("rows"), F.avg("power").alias("mean_power"), rmse("mean").alias("global_mean_rmse"),
+        rmse("line").alias("linear_rmse"), F.avg("line").alias("linear_mean"), rmse("prediction").alias("trees_rmse"))
