@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fluxcast.operators import boosting
+from fluxcast.operators import boosting, forests
 
 
 def _tree(x, y, w, thresholds, depth):
@@ -109,6 +109,32 @@ def test_fold_models_match_direct_adaboost(spark, readings):
         assert np.allclose(got.loc[ids].to_numpy(), expected, rtol=0, atol=1e-6)
 
 
+def test_gradient_boosting_matches_direct_trees(spark, readings):
+    """All fold models grow together, and each equals trees grown one after the other on its own rows."""
+    feats, fold = ["a", "b", "c"], readings["fold"].to_numpy()
+    x, y = readings[feats].to_numpy(float), readings["power"].to_numpy(float)
+    grown, thresholds, mean = boosting.fit_gradient(spark.createDataFrame(readings), feats, "power", rounds=5, rate=0.2, bins=12)
+    got = forests.predict(spark.createDataFrame(readings), feats, ["reading_id"], grown, thresholds, mean, "fold").toPandas()
+    got = got.set_index("reading_id")["prediction"]
+    for f in range(3):
+        train, forecast = fold != f, np.full(len(y), mean)
+        for step in (1.0, 0.4, 0.4, 0.4, 0.4):
+            left = (y - forecast)[train]
+            forecast = forecast + step * _tree(x[train], left, np.ones(len(left)), thresholds, 3)(x)
+        assert np.allclose(got.loc[readings["reading_id"][~train]], forecast[~train], rtol=0, atol=1e-6)
+
+
+def test_adaboost_counts_unchanged_trees_once(spark, monkeypatch):
+    """Two clear steps in the labels give every round the same splits, which one pass confirms."""
+    passes, count = [], boosting.Boosting.count
+    monkeypatch.setattr(boosting.Boosting, "count", lambda self, *a: passes.append(1) or count(self, *a))
+    n = np.arange(400)
+    rows = pd.DataFrame({"fold": n % 2, "a": (n // 2 % 2).astype(float), "power": 10.0 * (n // 2 % 2) + (n // 4 % 5 == 0)})
+    models, _, _ = boosting.fit_fold_models(spark.createDataFrame(rows), ["a"], "power", rounds=10)
+    assert [len(trees) for trees in models.values()] == [10, 10]
+    assert len(passes) < 15
+
+
 def test_weighted_median_picks_half_weight():
     preds = np.array([[3.0, 1.0, 2.0], [5.0, 5.0, 1.0]])
     weights = np.array([0.2, 0.3, 0.5])
